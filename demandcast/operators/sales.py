@@ -111,8 +111,9 @@ def with_moving_average(
     return daily.withColumn(name, F.avg(value).over(w))
 
 
-def kept_lines(raw: DataFrame, keys: Sequence[str] = ("Category",), strict_iso: bool = False) -> DataFrame:
-    """Distinct lines with a readable Day and non-null series keys.
+def kept_lines(raw: DataFrame, keys: Sequence[str] = ("Category",), strict_iso: bool = False,
+               nullable_keys: Sequence[str] = ()) -> DataFrame:
+    """Distinct lines with a readable Day and non-null series keys (except ``nullable_keys``).
 
     Only the columns the roll-up needs are kept, and the day is parsed,
     before the de-duplicating shuffle, so that shuffle moves narrow rows.
@@ -123,7 +124,8 @@ def kept_lines(raw: DataFrame, keys: Sequence[str] = ("Category",), strict_iso:
     lines = lines.select(*([id_col] if id_col else []), "Day", *keys, "Revenue", "Quantity")
     cond = F.col("Day").isNotNull()
     for k in keys:
-        cond = cond & F.col(k).isNotNull()
+        if k not in nullable_keys:
+            cond = cond & F.col(k).isNotNull()
     lines = lines.where(cond)
     if id_col:
         lines = distinct_lines(lines, id_col)

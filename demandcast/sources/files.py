@@ -32,7 +32,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, timestamp_for
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
-    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    reader = (
+        spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if timestamp_format:
         reader = reader.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
     return reader.csv(path)
@@ -40,7 +43,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, timestamp_for
 
 def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd", timestamp_format: str | None = None) -> None:
     """Header CSV folder replacing whatever ``path`` held; null as an empty field."""
-    w = df.write.mode("overwrite").option("header", True).option("dateFormat", date_format)
+    w = (
+        df.write.mode("overwrite").option("header", True).option("dateFormat", date_format)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if timestamp_format:
         w = w.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
     w.csv(path)

@@ -50,3 +50,16 @@ def write_csv(df: DataFrame, path: str, date_format: str = "yyyy-MM-dd", timesta
     if timestamp_format:
         w = w.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
     w.csv(path)
+
+
+UPLOAD_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An uploaded sale-line CSV with a header row, typed as the sale-line table.
+
+    Date stays text for the day reader; an empty field reads as null.
+    """
+    from demandcast.sources.tables import SALES_TXN
+
+    return read_csv(spark, path, SALES_TXN, timestamp_format=UPLOAD_TIMESTAMP_FORMAT)

@@ -41,11 +41,7 @@ def fit(train: DataFrame, model_type: str) -> tuple[PipelineModel, tuple]:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
     cats, nums, passthrough = input_columns(train.drop("bin", "is_test"))
     prep = Pipeline(stages=feature_pipeline_stages(train, nums, cats, passthrough)).fit(train)
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    encoded = (
-        prep.transform(train).select("features", F.col(TARGET).alias("label"))
-        .repartition(parallelism).persist()
-    )
+    encoded = prep.transform(train).select("features", F.col(TARGET).alias("label")).persist()
     try:
         size = encoded.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
         if size is None:

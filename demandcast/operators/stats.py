@@ -79,7 +79,8 @@ def pearson(a: str, b: str) -> Column:
     x = F.when(both, F.col(a).cast("double"))
     y = F.when(both, F.col(b).cast("double"))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(F.count(x) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(F.count(x) >= 2, clamped)
 
 
 def correlation_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:

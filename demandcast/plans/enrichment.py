@@ -112,7 +112,7 @@ def normalize_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("score_id", "Keywords", keywords_key(F.col("Keywords")).alias("Keywords_Key"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# The same results stated in DuckDB SQL, for the tests.
 
 SIMPLE_CONDITIONS_SQL = (
     "SELECT obs_id, Weather_Condition, CASE WHEN Weather_Condition IS NULL THEN NULL "

@@ -1,5 +1,5 @@
 """Exploration jobs over the combined table: headline figures, trend,
-driver impact, correlations, weather and sentiment features."""
+weather and sentiment impact, correlations, weather and sentiment features."""
 
 from __future__ import annotations
 
@@ -104,7 +104,7 @@ def explore_dashboard(combined: DataFrame, categories: Sequence[str] | None = No
     """Every exploration panel as one long table (panel, Date, Category, item, value).
 
     The category filter applies to the trend and headline figures; the
-    driver-impact panels and correlations use the whole table.
+    weather and sentiment impact panels and the correlations use the whole table.
     """
     chosen = R.filter_categories(combined, categories)
     null_date = F.lit(None).cast("date")

@@ -17,7 +17,7 @@ from demandcast.session import new_run_folder
 from demandcast.sources.files import materialize, write_parquet
 from demandcast.sources.tables import read_table
 
-# DuckDB form of the sale-day reading rule, for the reference SQL below.
+# DuckDB form of the sale-day reading rule, for the SQL statements below.
 SALE_DAY_SQL = (
     "CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}([ T].*)?') "
     "THEN try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d')::DATE "

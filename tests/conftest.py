@@ -43,6 +43,6 @@ def small_tables(data_root):
 
 @pytest.fixture(scope="session")
 def con(tables):
-    from oracle import duck
+    from sql_check import duck
 
     return duck(tables)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from oracle import assert_same
+from sql_check import assert_same
 
 from demandcast.plans import enrichment as E
 from demandcast.plans import reports as R

@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ MOST_GROUPS = 20_000
 SWITCH = 6.0
 #: Words count up to this many nats for one language over another, so that one odd word doesn't make a span.
 MOST_PER_WORD = 4.0
-MEMO_WORDS = 150_000
+MEMO_WORDS = 300_000
 #: First and last code point of the scripts told apart; letters elsewhere are of script "other".
 SCRIPTS = {
     "latin": (0x41, 0x24F), "greek": (0x370, 0x3FF), "cyrillic": (0x400, 0x52F), "hebrew": (0x590, 0x5FF),
@@ -54,51 +55,57 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, Counter], scripts: dict[str, set[str]]):
         self.languages = sorted(counts)
-        self.logs = []
-        for language in self.languages:
-            own = counts[language]
-            total = sum(own.values()) + MOST_GROUPS
-            self.logs.append(({g: math.log((n + 1) / total) for g, n in own.items()}, -math.log(total)))
+        totals = [sum(counts[x].values()) + MOST_GROUPS for x in self.languages]
+        self.none = tuple(-math.log(n) for n in totals)
+        self.logs = {
+            group: tuple(math.log((counts[x][group] + 1) / n) for x, n in zip(self.languages, totals))
+            for group in {g for own in counts.values() for g in own}
+        }
         self.scripts = {s: [x in own for x in self.languages] for s, own in scripts.items()}
-        self.memo: dict[str, tuple[float, ...]] = {}
+        self.rows: dict[str, int] = {}
+        self.costs = np.zeros((1, len(self.languages)), np.float32)
 
-    def costs(self, word: str) -> tuple[float, ...]:
+    def word_costs(self, word: str) -> list[float]:
         """For each language how much less likely the word is in it than in the best one."""
-        known = self.memo.get(word)
-        if known is None:
-            groups = letter_groups(word)
-            scores = [sum([logs.get(g, none) for g in groups]) for logs, none in self.logs]
-            candidates = self.scripts.get(script_of(word))
-            best = max(s for i, s in enumerate(scores) if not candidates or candidates[i])
-            known = tuple(
-                min(best - s, MOST_PER_WORD) if not candidates or candidates[i] else 2 * MOST_PER_WORD
-                for i, s in enumerate(scores)
-            )
-            if len(self.memo) >= MEMO_WORDS:
-                self.memo.clear()
-            self.memo[word] = known
-        return known
-
-    def path(self, words: list[str]) -> list[int]:
+        logs, none = self.logs, self.none
+        scores = [sum(x) for x in zip(*[logs.get(g, none) for g in letter_groups(word)])]
+        candidates = self.scripts.get(script_of(word)) or [True] * len(scores)
+        best = max([s for s, c in zip(scores, candidates) if c], default=max(scores))
+        return [min(best - s, MOST_PER_WORD) if c else 2 * MOST_PER_WORD for s, c in zip(scores, candidates)]
+
+    def text_costs(self, words: list[str]) -> np.ndarray:
+        """``word_costs`` of each word; words seen before are looked up."""
+        new = [w for w in set(words) if w not in self.rows]
+        if len(self.rows) + len(new) > MEMO_WORDS:
+            self.rows, new = {}, list(set(words))
+        if new:
+            if len(self.rows) + len(new) > len(self.costs):
+                self.costs = np.resize(self.costs, (2 * (len(self.rows) + len(new)), len(self.languages)))
+            start = len(self.rows)
+            self.costs[start:start + len(new)] = [self.word_costs(w) for w in new]
+            self.rows.update(zip(new, range(start, start + len(new))))
+        return self.costs[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
+
+    def path(self, words: list[str]) -> np.ndarray:
         """The language number of each word on the cheapest path."""
-        count = range(len(self.languages))
-        total, back, costs = [0.0] * len(count), [], self.costs
-        for word in words:
+        costs = self.text_costs(words).astype(float)
+        best = int(np.argmin(costs.sum(axis=0)))
+        saved = np.cumsum(costs[:, best:best + 1] - costs, axis=0)
+        lowest = np.minimum(np.minimum.accumulate(saved, axis=0), 0)
+        if (saved - lowest).max() <= SWITCH:  # no stretch is worth a change of language
+            return np.full(len(words), best)
+        total, back = [0.0] * len(self.languages), []
+        for cost in costs.tolist():
             least = min(total)
             jump = least + SWITCH
-            if max(total) > jump:
-                source = total.index(least)
-                back.append([source if t > jump else i for i, t in enumerate(total)])
-                total = [(jump if t > jump else t) + c for t, c in zip(total, costs(word))]
-            else:
-                back.append(None)
-                total = [t + c for t, c in zip(total, costs(word))]
+            source = total.index(least)
+            back.append([source if t > jump else i for i, t in enumerate(total)])
+            total = [(jump if t > jump else t) + c for t, c in zip(total, cost)]
         now, found = total.index(min(total)), []
         for step in reversed(back):
             found.append(now)
-            if step:
-                now = step[now]
-        return found[::-1]
+            now = step[now]
+        return np.array(found[::-1])
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """``(language, first character, end)`` of each stretch of words in one language."""
@@ -106,7 +113,7 @@ class LanguageModel:
         if not found or not self.languages:
             return []
         path = self.path([m[0].lower() for m in found])
-        runs = [list(own) for _, own in groupby(zip(path, found), key=lambda x: x[0])]
+        runs = [list(own) for _, own in groupby(zip(path.tolist(), found), key=lambda x: x[0])]
         return [(self.languages[own[0][0]], own[0][1].start(), own[-1][1].end()) for own in runs]
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -114,11 +121,8 @@ class LanguageModel:
         words = WORD.findall((text or "").lower())
         if not words or not self.languages:
             return NO_LANGUAGE, 0.0
-        letters = [0] * len(self.languages)
-        for language, word in zip(self.path(words), words):
-            letters[language] += len(word)
-        most = max(letters)
-        return self.languages[letters.index(most)], most / sum(letters)
+        letters = np.bincount(self.path(words), np.fromiter(map(len, words), float, len(words)))
+        return self.languages[int(letters.argmax())], float(letters.max() / letters.sum())
 
 
 def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,3 +20,20 @@ def test_held_out_accuracy(spark, tables):
     langs = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     found = [r for r in languages_job(spark, tables).collect() if r.held_out and langs[r.doc_id]]
     assert found and sum(r.lang_pred == langs[r.doc_id] for r in found) >= 0.97 * len(found)
+
+
+def test_constant_path_is_only_taken_where_it_is_cheapest(monkeypatch):
+    import numpy as np
+
+    from demandcast.llm.language_id import SWITCH, LanguageModel
+
+    rng, model = np.random.default_rng(2), LanguageModel({x: {} for x in "abc"}, {})
+    for _ in range(300):
+        costs = rng.choice([0.0, 1.0, 4.0], (12, 3)) * rng.choice([0.3, 1.0], 3)
+        monkeypatch.setattr(model, "text_costs", lambda words: costs)
+        path = model.path(["w"] * 12)
+        total = np.zeros(3)
+        for cost in costs:
+            total = np.minimum(total, total.min() + SWITCH) + cost
+        own = costs[np.arange(12), path].sum() + SWITCH * (path[1:] != path[:-1]).sum()
+        assert abs(own - total.min()) < 1e-6

@@ -28,14 +28,15 @@ WINDOW_FILLED = [
 
 
 def build_feature_table(combined: DataFrame, keys: Sequence[str] = SERIES_KEYS, cap_keys: Sequence[str] = ("Category",),
-                        include_current: bool = True) -> DataFrame:
+                        include_current: bool = True, fill_keys: Sequence[str] = ()) -> DataFrame:
     """Calendar, festival and weather flags, bins, lags, rolling statistics,
     capped sales and fills, in that order.
 
     Windows see uncapped sales; sales are then capped per category (nulls,
     such as future rows, stay null); nulls left by the windows take the
     previous value of their series, else the next; what is still null takes
-    the column median (numbers) or most frequent value (text).
+    the median (numbers) or most frequent value (text) of its column, within
+    ``fill_keys`` if given.
     """
     keys = list(keys)
     df = combined
@@ -62,23 +63,28 @@ def build_feature_table(combined: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     df = winsorize(df, TARGET, list(cap_keys), "__capped").withColumn(TARGET, F.col("__capped")).drop("__capped")
     present = [c for c in WINDOW_FILLED if c in df.columns]
     df = W.fill_forward_backward(df, present, keys)
-    df = fill_median_mode(df, present, ["Weather_Condition", "Temp_Bin", "Sentiment_Bin", "Weather_Weekend", "Weather_Season"])
+    df = fill_median_mode(df, present, ["Weather_Condition", "Temp_Bin", "Sentiment_Bin", "Weather_Weekend", "Weather_Season"],
+                          keys=fill_keys)
     return df.withColumns({
         "Temp_Sentiment_Interaction": F.col("Temperature") * F.col("Sentiment_Score"),
         "Temp_Squared": F.col("Temperature") * F.col("Temperature"),
     })
 
 
-def fill_median_mode(df: DataFrame, numbers: Sequence[str], texts: Sequence[str], unknown: str = "unknown") -> DataFrame:
+def fill_median_mode(df: DataFrame, numbers: Sequence[str], texts: Sequence[str], unknown: str = "unknown",
+                     keys: Sequence[str] = ()) -> DataFrame:
     """Nulls take the column median (numbers) or mode (text, ties lowest, else 'unknown').
 
-    The statistics are one row, attached to every row by a broadcast join.
+    Without ``keys`` the statistics are one row, attached to every row by a
+    broadcast join; with them there is one row for each group.
     """
     texts = [c for c in texts if c in df.columns]
     aggs = [F.percentile(F.col(c), F.lit(0.5)).alias(f"__md_{c}") for c in numbers]
     aggs += [F.mode(c, True).alias(f"__mo_{c}") for c in texts]
-    stats = df.agg(*aggs)
-    j = df.crossJoin(F.broadcast(stats))
+    if keys:
+        j = df.join(df.groupBy(*keys).agg(*aggs), list(keys), "left")
+    else:
+        j = df.crossJoin(F.broadcast(df.agg(*aggs)))
     fills = {c: F.coalesce(F.col(c), F.col(f"__md_{c}")) for c in numbers}
     fills.update({c: F.coalesce(F.col(c), F.col(f"__mo_{c}"), F.lit(unknown)) for c in texts})
     return j.withColumns(fills).drop(*[f"__md_{c}" for c in numbers], *[f"__mo_{c}" for c in texts])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -24,14 +26,16 @@ RIDGE_ALPHA = 0.5
 KERNEL_GAMMA = 0.01
 KERNEL_C = 100.0
 KERNEL_FEATURES = 256
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 50
+#: Lets a whole tree level be split in one pass, and keeps each row's node instead of walking the tree again.
+TREE_MEMORY = {"maxMemoryInMB": 512, "cacheNodeIds": True}
 
 
 def forest(prediction_col: str = "prediction") -> RandomForestRegressor:
     """500 bootstrap trees, depth <= 15, >= 2 rows per leaf, sqrt(features) per split."""
     return RandomForestRegressor(
         numTrees=500, maxDepth=15, minInstancesPerNode=2, featureSubsetStrategy="sqrt", bootstrap=True,
-        subsamplingRate=1.0, seed=42, predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY,
+        subsamplingRate=1.0, seed=42, predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY,
     )
 
 
@@ -39,7 +43,7 @@ def boosted(prediction_col: str = "prediction") -> GBTRegressor:
     """500 rounds, rate 0.01, depth <= 7, 80 % rows and features per round."""
     return GBTRegressor(
         maxIter=500, stepSize=0.01, maxDepth=7, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-        lossType="squared", seed=42, predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY,
+        lossType="squared", seed=42, predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY,
     )
 
 
@@ -47,7 +51,7 @@ def deep_boosted(prediction_col: str = "prediction") -> GBTRegressor:
     """1,000 rounds, rate 0.01, depth <= 8, squared loss."""
     return GBTRegressor(
         maxIter=1000, stepSize=0.01, maxDepth=8, lossType="squared", seed=42,
-        predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY,
+        predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY,
     )
 
 
@@ -70,26 +74,26 @@ def ridge(reg_param: float, prediction_col: str = "prediction") -> LinearRegress
     )
 
 
-def ensemble_stages() -> list:
+def ensemble_members() -> tuple[list, SQLTransformer]:
     """Forest (250 trees, depth 10, all features), two boosted members (250
     rounds, rate 0.03, depth 6; the first samples 80 % of rows and features),
     and a weighted mean of the three."""
     rf = RandomForestRegressor(numTrees=250, maxDepth=10, featureSubsetStrategy="all", seed=42,
-                               predictionCol="forest_prediction", checkpointInterval=CHECKPOINT_EVERY)
+                               predictionCol="forest_prediction", checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
     b1 = GBTRegressor(maxIter=250, stepSize=0.03, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                      seed=42, predictionCol="boosted_prediction", checkpointInterval=CHECKPOINT_EVERY)
+                      seed=42, predictionCol="boosted_prediction", checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
     b2 = GBTRegressor(maxIter=250, stepSize=0.03, maxDepth=6, seed=42, predictionCol="deep_boosted_prediction",
-                      checkpointInterval=CHECKPOINT_EVERY)
+                      checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
     w1, w2, w3 = ENSEMBLE_WEIGHTS
     blend = SQLTransformer(statement=(
         f"SELECT *, ({w1} * forest_prediction + {w2} * boosted_prediction + {w3} * deep_boosted_prediction) "
         f"/ {w1 + w2 + w3} AS prediction FROM __THIS__"
     ))
-    return [rf, b1, b2, blend]
+    return [rf, b1, b2], blend
 
 
 def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int) -> list:
-    """Estimator stages for ``model_type`` reading ``features`` and writing ``prediction``."""
+    """Stages for ``model_type`` reading ``features`` and writing ``prediction``; the ensemble's members come fitted."""
     if model_type == "forest":
         return [forest()]
     if model_type == "boosted":
@@ -105,7 +109,9 @@ def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int
                               standardization=False)
         return [rff, lr]
     if model_type == "ensemble":
-        return ensemble_stages()
+        members, blend = ensemble_members()
+        with ThreadPoolExecutor(len(members)) as pool:  # each waits for many small jobs of its own
+            return [*pool.map(lambda m: m.fit(train), members), blend]
     raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
 
 

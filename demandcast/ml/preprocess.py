@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,40 +82,56 @@ def fitted_transform_stage(train: DataFrame, numeric: Sequence[str], categorical
     return SQLTransformer(statement=f"SELECT {select} FROM __THIS__")
 
 
-def encoder_stages(categorical: Sequence[str], suffix: str = "__in") -> list:
-    """Alphabetical indices with an extra slot for unseen levels, then indicators
-    for every level but the last; the last and unseen levels are all zeros."""
+def varying_levels(train: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
+    """The levels of each column in byte order; columns with fewer than two are left out."""
     if not categorical:
+        return {}
+    row = train.agg(*[F.collect_set(c).alias(f"l{i}") for i, c in enumerate(categorical)]).first()
+    levels = {c: sorted(row[f"l{i}"], key=str.encode) for i, c in enumerate(categorical)}
+    return {c: own for c, own in levels.items() if len(own) > 1}
+
+
+def encoder_stages(levels: dict[str, list[str]], suffix: str = "__in") -> list:
+    """One indicator for every level but the last.
+
+    The indexer knows all levels but the last and gives any other value, the
+    last level included, one more index, which the encoder drops.
+    """
+    if not levels:
         return []
-    idx = StringIndexer(
-        inputCols=[c + suffix for c in categorical], outputCols=[c + "__idx" for c in categorical],
-        handleInvalid="keep", stringOrderType="alphabetAsc",
-    )
+    categorical = list(levels)
+    idx = [
+        StringIndexerModel.from_labels(own[:-1], inputCol=c + suffix, outputCol=c + "__idx", handleInvalid="keep")
+        for c, own in levels.items()
+    ]
     ohe = OneHotEncoder(
         inputCols=[c + "__idx" for c in categorical], outputCols=[c + "__vec" for c in categorical],
-        dropLast=True, handleInvalid="keep",
+        dropLast=True, handleInvalid="error",
     )
-    return [idx, ohe]
+    return [*idx, ohe]
 
 
 def feature_pipeline_stages(train: DataFrame, numeric, categorical, passthrough, approx: bool = False) -> list:
     """Fitted scaling stage, encoder stages and the assembler producing ``features``."""
     stages = [fitted_transform_stage(train, numeric, categorical, approx)]
-    stages += encoder_stages(categorical)
-    inputs = [c + "__in" for c in numeric] + list(passthrough) + [c + "__vec" for c in categorical]
+    levels = varying_levels(train, categorical)
+    stages += encoder_stages(levels)
+    inputs = [c + "__in" for c in numeric] + list(passthrough) + [c + "__vec" for c in levels]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
     return stages
 
 
 def one_hot_arrays(train: DataFrame, df: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """Per categorical column, an int array of indicators fitted on ``train``."""
+    """Per categorical column, an int array of indicators fitted on ``train``; empty if it has one level."""
     from pyspark.ml.functions import vector_to_array
 
-    stages = [fitted_transform_stage(train, [], categorical)] + encoder_stages(categorical)
+    levels = varying_levels(train, categorical)
+    stages = [fitted_transform_stage(train, [], categorical)] + encoder_stages(levels)
     model = Pipeline(stages=stages).fit(train)
     out = model.transform(df)
     return out.withColumns({
-        f"{c}_Vec": vector_to_array(F.col(c + "__vec")).cast("array<int>") for c in categorical
+        f"{c}_Vec": (vector_to_array(F.col(c + "__vec")) if c in levels else F.array()).cast("array<int>")
+        for c in categorical
     })
 
 

@@ -16,6 +16,9 @@ from demandcast.session import shared_folder
 
 ROW_KEY = ["Location", "Date", "Category", "Temperature", "Precipitation", "Weather_Condition"]
 
+#: Trees are grown by many short passes over the training rows, so tasks shouldn't be smaller than this.
+ROWS_PER_TASK = 20_000
+
 
 @dataclass
 class TrainResult:
@@ -41,7 +44,8 @@ def fit(train: DataFrame, model_type: str) -> tuple[PipelineModel, tuple]:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
     cats, nums, passthrough = input_columns(train.drop("bin", "is_test"))
     prep = Pipeline(stages=feature_pipeline_stages(train, nums, cats, passthrough)).fit(train)
-    encoded = prep.transform(train).select("features", F.col(TARGET).alias("label")).persist()
+    encoded = prep.transform(train).select("features", F.col(TARGET).alias("label"))
+    encoded = encoded.coalesce(train.count() // ROWS_PER_TASK + 1).persist()
     try:
         size = encoded.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
         if size is None:

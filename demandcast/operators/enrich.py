@@ -16,8 +16,16 @@ MAX_DISTINCT_CONDITIONS = 10
 UNKNOWN_CONDITION = "Unknown"
 
 
+def standard_weather(weather: DataFrame) -> DataFrame:
+    """A supplied weather table with its condition in ``Weather_Condition``, also if it came as ``WeatherCondition``."""
+    if "Weather_Condition" in weather.columns:
+        return weather.drop("WeatherCondition")
+    return weather.withColumnRenamed("WeatherCondition", "Weather_Condition")
+
+
 def join_weather(sales: DataFrame, weather: DataFrame, on: Sequence[str] = ("Location", "Date")) -> DataFrame:
     """Left join; a repeated weather key multiplies the sales row."""
+    weather = standard_weather(weather)
     cols = list(on) + [c for c in ("Temperature", "Precipitation", "Weather_Condition") if c in weather.columns]
     return sales.join(weather.select(*cols), list(on), "left")
 

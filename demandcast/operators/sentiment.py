@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.text import clean_text, words
-from demandcast.operators.joins import broadcast_if_small, first_k_per_key
+from demandcast.operators.joins import first_k_per_key
 from demandcast.operators.windows import date_spine
 
 
@@ -26,7 +26,7 @@ def post_polarity(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     by post_id, which a preceding de-duplication already partitioned on.
     """
     p = posts.select("post_id", F.explode_outer(words(clean_text(F.col("text")))).alias("word"))
-    lex = broadcast_if_small(lexicon.select("word", "score"))
+    lex = lexicon.select("word", "score")
     hits = p.join(lex, "word", "left")
     return hits.groupBy("post_id").agg(
         F.count("score").alias("matched"),

@@ -94,13 +94,21 @@ def registry_row(spark: SparkSession, model_type: str, user: str | None, metrics
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def register(spark: SparkSession, model, registry_path: str, model_path: str, model_type: str,
              user: str | None, metrics: dict, created_at: dt.datetime) -> DataFrame:
     """Save ``model`` to ``model_path``, then append its registry row; returns the row as stored."""

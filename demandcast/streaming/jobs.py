@@ -15,11 +15,23 @@ from pyspark.sql import functions as F
 from demandcast.functions.dates import sale_day
 from demandcast.operators.sales import money_sum, money_units, set_aside_reason
 from demandcast.operators.sentiment import COUNT_COLUMNS, score
+from demandcast.sources.registry import is_folder
 from demandcast.sources.tables import POSTS, SALES_TXN, table_path
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process what has arrived. The ids seen so far are kept in RocksDB, on disk and not in the executors' heap."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -31,17 +43,18 @@ def _overwrite_batch(path: str):
     return write
 
 
-def _append_batch(path: str):
+def _write_batch(path: str):
+    """Each batch has a folder of its own, which a batch that is run again replaces."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
     return write
 
 
 def file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream. ``source`` is a folder, or a file whose folder is
-    watched for files of that name pattern."""
+    """A Parquet file stream. ``source`` is a folder of part files, or one file,
+    whose folder is watched for files of that name pattern."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if source.endswith(".parquet"):
+    if not is_folder(spark, source):
         folder, name = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
@@ -66,7 +79,7 @@ def streaming_daily_sales(spark: SparkSession, source: str, out: str) -> DataFra
          f"{out}/_checkpoint_daily")
     rejected = lines.select("txn_id", F.col("Date").alias("Date_Text"),
                             set_aside_reason(F.col("Day"), F.col("Category")).alias("reason")).where("reason IS NOT NULL")
-    _run(rejected.writeStream.outputMode("append").foreachBatch(_append_batch(f"{out}/quarantine")),
+    _run(rejected.writeStream.outputMode("append").foreachBatch(_write_batch(f"{out}/quarantine")),
          f"{out}/_checkpoint_quarantine")
     d = spark.read.parquet(f"{out}/daily_raw")
     return d.select(
@@ -104,7 +117,7 @@ def streaming_weather_enrichment(spark: SparkSession, source: str, weather: Data
         (F.col("Price") * F.col("Quantity")).alias("Line_Sales"),
         "Temperature", "Precipitation", "Weather_Condition",
     )
-    _run(rows.writeStream.outputMode("append").foreachBatch(_append_batch(f"{out}/enriched")), f"{out}/_checkpoint")
+    _run(rows.writeStream.outputMode("append").foreachBatch(_write_batch(f"{out}/enriched")), f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/enriched").drop("batch")
 
 

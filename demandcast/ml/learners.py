@@ -74,7 +74,7 @@ def ridge(reg_param: float, prediction_col: str = "prediction") -> LinearRegress
     )
 
 
-def ensemble_members() -> tuple[list, SQLTransformer]:
+def ensemble_stages() -> list:
     """Forest (250 trees, depth 10, all features), two boosted members (250
     rounds, rate 0.03, depth 6; the first samples 80 % of rows and features),
     and a weighted mean of the three."""
@@ -89,7 +89,7 @@ def ensemble_members() -> tuple[list, SQLTransformer]:
         f"SELECT *, ({w1} * forest_prediction + {w2} * boosted_prediction + {w3} * deep_boosted_prediction) "
         f"/ {w1 + w2 + w3} AS prediction FROM __THIS__"
     ))
-    return [rf, b1, b2], blend
+    return [rf, b1, b2, blend]
 
 
 def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int) -> list:
@@ -109,7 +109,7 @@ def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int
                               standardization=False)
         return [rff, lr]
     if model_type == "ensemble":
-        members, blend = ensemble_members()
+        *members, blend = ensemble_stages()
         with ThreadPoolExecutor(len(members)) as pool:  # each waits for many small jobs of its own
             return [*pool.map(lambda m: m.fit(train), members), blend]
     raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.bins import RAIN_BANDS, SENTIMENT_BANDS, TEMPERATURE_BANDS, right_closed_bin
-from demandcast.operators.sales import money_sum
+from demandcast.functions.dates import sale_day
+from demandcast.operators.sales import distinct_lines, money_sum
 from demandcast.operators.stats import correlation_long
 
 CORRELATION_COLUMNS = [
@@ -100,3 +101,32 @@ def condition_impact(df: DataFrame) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     return correlation_long(df, [c for c in cols if c in df.columns])
+
+
+def upload_readiness(lines: DataFrame) -> DataFrame:
+    """What stands in the way of forecasting each uploader's sales; a null user_id is an uploader of its own.
+
+    Counts missing values, categories spelled in more than one way (other case
+    or outer spaces), and days with sales: under 30 is too short a history, 90 is good.
+    """
+    line = distinct_lines(lines).select("user_id", "Category", "Quantity", "Price", sale_day(F.col("Date")).alias("Day"))
+    per_day = line.groupBy("user_id", "Category", "Day").agg(
+        F.count("*").alias("n"), F.count_if(F.col("Quantity").isNull()).alias("no_quantity"),
+        F.count_if(F.col("Price").isNull()).alias("no_price"),
+    )
+    found = per_day.groupBy("user_id").agg(
+        F.sum("n").alias("n_lines"),
+        F.coalesce(F.sum(F.when(F.col("Day").isNull(), F.col("n"))), F.lit(0)).alias("missing_date"),
+        F.coalesce(F.sum(F.when(F.col("Category").isNull(), F.col("n"))), F.lit(0)).alias("missing_category"),
+        F.sum("no_quantity").alias("missing_quantity"), F.sum("no_price").alias("missing_price"),
+        F.count_distinct("Day").alias("history_days"),
+    )
+    spellings = per_day.groupBy(F.col("user_id").alias("owner"), F.lower(F.trim("Category"))).agg(
+        F.count_distinct("Category").alias("spellings")
+    )
+    mixed = spellings.groupBy("owner").agg(F.count_if(F.col("spellings") > 1).alias("mixed_categories"))
+    days = F.col("history_days")
+    return found.join(mixed, F.col("user_id").eqNullSafe(F.col("owner"))).select(
+        "user_id", "n_lines", "missing_date", "missing_category", "missing_quantity", "missing_price", "mixed_categories",
+        "history_days", F.when(days < 30, "too short").when(days < 90, "usable").otherwise("good").alias("readiness"),
+    )

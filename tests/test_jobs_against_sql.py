@@ -2,7 +2,7 @@
 
 import pytest
 
-from sql_check import assert_same
+from sql_check import assert_same, duck
 
 from demandcast.plans import enrichment as E
 from demandcast.plans import reports as R
@@ -60,6 +60,7 @@ CASES = [
     (SC.scenario_grid_job, SC.SCENARIO_GRID_SQL, ["scenario_id", "Date", "Category"]),
     (SC.recent_history_job, SC.RECENT_HISTORY_SQL, ["scenario_id", "Date", "Category"]),
     (U.merge_late_sales_job, S.DAILY_SALES_SQL, ["Date", "Category"]),
+    (U.upload_readiness_report_job, U.UPLOAD_READINESS_SQL, ["user_id"]),
 ]
 
 
@@ -94,3 +95,8 @@ def test_correlation_matrix_is_symmetric(spark, tables):
         if v is not None:
             assert -1 <= v <= 1
             assert abs(v - rows[(b, a)]) < 1e-12
+
+
+def test_table_after_each_load_day(spark, small_tables):
+    job = U.merge_late_sales_per_batch_job(spark, small_tables)
+    assert_same(job, duck(small_tables), U.DAILY_SALES_PER_LOAD_DAY_SQL, ["load_day", "Date", "Category"])

@@ -4,8 +4,8 @@ The n-grams of a chunk of documents are hashed and counted where the text is.
 Each chunk sends every n-gram once to the count table's partition for its
 hash, which adds the chunks up and answers with corpus counts; the join brings
 the answers back to the chunk, where they are summed for each document. The
-rows that travel are blocks of packed numbers, and a frequent n-gram weighs no
-more than a rare one.
+rows that travel are blocks of compressed numbers, and a frequent n-gram weighs
+no more than a rare one.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from demandcast.llm.common import read_corpus, written
 from demandcast.session import new_run_folder
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: N-grams of two words or more that the corpus has less often are backed off from.
 LEAST_COUNT = 2
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 12_000_000
 PART_BYTES = 24_000_000
 
 
@@ -54,18 +54,24 @@ def ngram_hashes(words: np.ndarray, counts: np.ndarray, order: int) -> list[np.n
     return found
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """The upper 48 bits of each; the lower ones have chosen the partition."""
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^48, compressed with bytes of the same place side by side; most counts are small."""
+    places = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T
+    return len(numbers).to_bytes(4, "little") + pa.compress(places.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(data: list[bytes]) -> np.ndarray:
-    own = np.frombuffer(b"".join(data), np.uint8).reshape(-1, 6)
-    whole = np.zeros((len(own), 8), np.uint8)
-    whole[:, :6] = own
+def _unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    whole = np.zeros((n, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(pa.decompress(data[4:], 6 * n, "zstd"), np.uint8).reshape(6, n).T
     return whole.view("<u8").ravel()
 
 
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Steps between the upper 48 bits of ascending hashes; the lower ones have chosen the partition."""
+    return _packed(np.diff(hashes >> np.uint64(16), prepend=np.uint64(0)))
+
+
 def _distinct(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Different hashes grouped by partition, their counts, the place of each input among them, and the groups' edges."""
     different, place, counts = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -85,7 +91,7 @@ def _ask(order: int, parts: int):
             different, own, _, edges = _distinct(hashes, parts)
             for part in np.flatnonzero(np.diff(edges)).tolist():
                 a, b = edges[part], edges[part + 1]
-                rows.append((part * order + n, table.column("chunk")[0].as_py(), _packed(different[a:b]), own[a:b].astype("<u4").tobytes()))
+                rows.append((part * order + n, table.column("chunk")[0].as_py(), _packed_hashes(different[a:b]), _packed(own[a:b])))
         columns = list(zip(*rows)) or [[]] * 4
         return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["part", "chunk", "hashes", "counts"])
 
@@ -94,12 +100,10 @@ def _ask(order: int, parts: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """Corpus counts for one partition of the count table, a row for each asking chunk."""
-    asked = table.column("hashes").to_pylist()
-    sizes = [len(x) // 6 for x in asked]
-    _, place = np.unique(_unpacked(asked), return_inverse=True)
-    counts = np.bincount(place, np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4")).astype("<u4")[place]
-    ends = np.cumsum(sizes)
-    found = [counts[e - n:e].tobytes() for e, n in zip(ends, sizes)]
+    asked = [np.cumsum(_unpacked(x), dtype=np.uint64) for x in table.column("hashes").to_pylist()]
+    _, place = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()]))[place]
+    found = [_packed(own) for own in np.split(counts, np.cumsum([len(x) for x in asked])[:-1])]
     return pa.table([table.column("part"), table.column("chunk"), pa.array(found, pa.binary())], ["part", "chunk", "totals"])
 
 
@@ -130,7 +134,7 @@ def _score(order: int, parts: int, least: int, backoff: float, id_type: pa.DataT
             found[part % order].append((part, data))
         totals = []
         for n, hashes in enumerate(ngram_hashes(words, counts, order)):
-            own = np.frombuffer(b"".join(data for _, data in sorted(found[n])), "<u4")
+            own = np.concatenate([np.zeros(0, np.uint64), *[_unpacked(data) for _, data in sorted(found[n])]])
             totals.append(own[_distinct(hashes, parts)[2]].astype(float))
         scores, single = backoff_logs(totals, counts, least, backoff)
         owner = np.repeat(np.arange(len(counts)), counts)
@@ -176,5 +180,5 @@ def score_documents(
 
 
 def lm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document with a bigram model of the whole corpus."""
+    """Score every document with a trigram model of the whole corpus."""
     return score_documents(read_corpus(spark, tables_dir))

@@ -25,7 +25,7 @@ def plain(texts, order, backoff=0.4, least=2):
     return [sum(math.log(score(tuple(w[:i + 1]), min(i, order - 1))) for i in range(len(w))) for w in split]
 
 
-@pytest.mark.parametrize("order", [1, 2])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_matches_counts_by_hand(make, monkeypatch, order):
     monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 300)
     monkeypatch.setattr(lm_scoring, "PART_BYTES", 700)
@@ -38,5 +38,11 @@ def test_matches_counts_by_hand(make, monkeypatch, order):
         assert (found[i].perplexity is None) == (found[i].n_words == 0)
 
 
+def test_two_words_of_context_by_default(make):
+    texts = ["a b c", "a b c", "x b d", "x b d", "x b c"]
+    found = {r.doc_id: r.log_score for r in score_documents(make([(i, t, "") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain(texts, 3))
+
+
 def test_empty_table(make):
     assert score_documents(make([], DOCS)).count() == 0

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CUT = re.compile(r"(?= \S)")
-#: For Arrow: texts with white space after a space or line break, or a zero character, are cut by ``CUT``.
+#: For Arrow: texts with white space after a space or line break, or a zero character, are encoded one by one.
 ODD_SPACE = r"[ \n][\s\p{Z}\x{85}\x0b\x1c-\x1f]|\x00"
 END_MARKS = ".,;:!?"
 MEMO_WORDS = 300_000
@@ -37,15 +37,15 @@ BYTE_LETTERS = _byte_letters()
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file as little-endian unsigned 32-bit ids.
 
-    ``add_special_tokens`` is off and special tokens inside a text are ordinary
-    text. Tokenizers that aren't plain byte-level BPE are run on whole texts.
+    ``add_special_tokens`` is off; a special token that a text spells out gets
+    its own id, as the tokenizer gives it. Such texts are run through the
+    tokenizer whole, and so is every text if it isn't plain byte-level BPE.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = f.read()
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(spec)
         split = parts.get("pre_tokenizer") or {}
         model = parts["model"]
@@ -53,6 +53,8 @@ class TextEncoder:
             model.get("type") == "BPE" and not model.get("dropout") and not parts.get("normalizer")
             and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
         )
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
+        self.alone = "|".join([ODD_SPACE, *map(re.escape, self.added)])
         self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -86,7 +88,7 @@ class TextEncoder:
         """Ids of one text."""
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(t in text for t in self.added):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join([self._word(w) for w in CUT.split(text)])
 
@@ -97,7 +99,7 @@ class TextEncoder:
         looked up or encoded.
         """
         texts = pc.fill_null(texts, "")
-        alone = pc.match_substring_regex(texts, ODD_SPACE) if self.by_word else pa.array([True] * len(texts))
+        alone = pc.match_substring_regex(texts, self.alone) if self.by_word else pa.array([True] * len(texts))
         cut = pc.replace_substring(pc.replace_substring(pc.if_else(alone, "", texts), " ", "\0 "), "\n", "\0\n")
         parts = pc.split_pattern(cut, "\0")
         coded = parts.flatten().dictionary_encode()

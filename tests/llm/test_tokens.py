@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from demandcast.llm.packing import SequencePlan, cut_lengths, pack_documents, packing_job, plan_sequences
 from demandcast.llm.token_files import PerfectHash, TokenStore, token_files_job
@@ -32,6 +33,16 @@ def test_ids_equal_those_of_the_tokenizer(encoder):
     assert len(encoder.encode_batch(pa.array([], pa.string()))[0]) == 0
 
 
+def test_special_tokens_in_a_text_keep_their_ids(encoder):
+    plain = Tokenizer.from_file(tokenizer_path())
+    texts = ["a b", "one <|endoftext|> two", "<|endoftext|>", "x<|endoftext|>\n\n y<|endoftext|>", "<|endoftext |>", "<|endoftext"]
+    ids, counts = encoder.encode_batch(pa.array(texts))
+    for text, own in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
+        assert own.tolist() == plain.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == own.tolist()
+    assert plain.token_to_id("<|endoftext|>") in ids
+
+
 def test_plans_place_every_piece_once():
     rng = np.random.default_rng(4)
     for _ in range(60):

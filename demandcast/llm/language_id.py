@@ -92,7 +92,8 @@ class LanguageModel:
         best = int(np.argmin(costs.sum(axis=0)))
         saved = np.cumsum(costs[:, best:best + 1] - costs, axis=0)
         lowest = np.minimum(np.minimum.accumulate(saved, axis=0), 0)
-        if (saved - lowest).max() <= SWITCH:  # no stretch is worth a change of language
+        most = np.sort((saved - lowest).max(axis=0))  # what a stretch in each language saves
+        if most[-2:].sum() <= SWITCH:  # not even two stretches side by side, in different languages, are worth a change
             return np.full(len(words), best)
         total, back = [0.0] * len(self.languages), []
         for cost in costs.tolist():

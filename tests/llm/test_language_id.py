@@ -28,12 +28,13 @@ def test_constant_path_is_only_taken_where_it_is_cheapest(monkeypatch):
     from demandcast.llm.language_id import SWITCH, LanguageModel
 
     rng, model = np.random.default_rng(2), LanguageModel({x: {} for x in "abc"}, {})
-    for _ in range(300):
-        costs = rng.choice([0.0, 1.0, 4.0], (12, 3)) * rng.choice([0.3, 1.0], 3)
+    two_halves = np.array([[0, 4, 1.9]] * 3 + [[4, 0, 1.9]] * 3)  # each half saves 5.7 over the third language
+    tables = [rng.choice([0.0, 1.0, 4.0], (12, 3)) * rng.choice([0.3, 1.0], 3) for _ in range(300)]
+    for costs in [two_halves, *tables]:
         monkeypatch.setattr(model, "text_costs", lambda words: costs)
-        path = model.path(["w"] * 12)
+        path = model.path(["w"] * len(costs))
         total = np.zeros(3)
         for cost in costs:
             total = np.minimum(total, total.min() + SWITCH) + cost
-        own = costs[np.arange(12), path].sum() + SWITCH * (path[1:] != path[:-1]).sum()
+        own = costs[np.arange(len(costs)), path].sum() + SWITCH * (path[1:] != path[:-1]).sum()
         assert abs(own - total.min()) < 1e-6

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ THRESHOLD = 0.7
 #: A term must be in so many toxic texts, and only in them, that this is the chance of it for a harmless one.
 CHANCE = 1e-4
 #: Weight of one find as evidence, by whether it is spelled right, and what is left of it in a quotation.
+#: A learned lexicon has its own weight for misspelled finds.
 SPELLED, MISSPELLED, QUOTED = 0.95, 0.5, 0.35
 CONTEXT_CHARS = 120
 OPENING, CLOSING = "“«„‹", "”»“›"
@@ -37,40 +39,46 @@ MEMO_WORDS = 200_000
 
 
 def edits_allowed(term: str) -> int:
-    """Spelling errors a whole-word term may have."""
+    """Spelling errors a term may have."""
     return 0 if len(term) < 5 else 1 if len(term) < 8 else 2
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Toxic ``words`` and ``stems``; ``clean`` holds words near them that clean texts use."""
+    """Toxic ``words`` and ``stems``; ``clean`` holds words near them that clean texts use.
+
+    ``misspelled`` is the weight of a find with spelling errors.
+    """
 
     words: frozenset[str]
     stems: frozenset[str]
     clean: frozenset[str] = frozenset()
+    misspelled: float = MISSPELLED
 
 
 class TermMatcher:
-    """The lexicon's trie crossed with Levenshtein automata; the first letter must be right.
+    """The lexicon's trie crossed with Levenshtein automata.
 
-    A state is a set of (trie node, errors so far). States get numbers when
+    A misspelled stem counts only in words longer than itself. A state is a set of (trie node, errors so far). States get numbers when
     they first come up, and their steps are remembered.
     """
 
     def __init__(self, lexicon: Lexicon):
-        self.clean = lexicon.clean
+        self.clean, self.misspelled = lexicon.clean, lexicon.misspelled
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, int] = {}
-        self.stem_ends: set[int] = set()
+        self.stem_ends: dict[int, tuple[int, int]] = {}  # errors allowed, and letters
         self.room: list[int] = [0]
         for term in sorted(lexicon.words):
             self.ends[self._add(term, edits_allowed(term))] = edits_allowed(term)
         for stem in sorted(lexicon.stems):
-            self.stem_ends.add(self._add(stem, 0))
+            self.stem_ends[self._add(stem, edits_allowed(stem))] = edits_allowed(stem), len(stem)
         self.numbers: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
-        self.start = self._number(frozenset({(0, 0)}))
+        first: dict[int, int] = {}
+        self._reach(first, 0, 0)
+        self.start = self._number(frozenset(first.items()))
         self.dead = self._number(frozenset())
         self.memo: dict[str, float] = {}
 
@@ -94,40 +102,43 @@ class TermMatcher:
             self.steps.append({})
         return self.numbers[found]
 
+    def _reach(self, least: dict[int, int], node: int, errors: int) -> None:
+        if errors <= self.room[node] and errors < least.get(node, 99):
+            least[node] = errors
+            for child in self.children[node].values():
+                self._reach(least, child, errors + 1)  # a letter of the term is missing
+
     def _step(self, state: int, letter: str) -> int:
         least: dict[int, int] = {}
-
-        def reach(node: int, errors: int) -> None:
-            if errors <= self.room[node] and errors < least.get(node, 99):
-                least[node] = errors
-                if node:
-                    for child in self.children[node].values():
-                        reach(child, errors + 1)  # a letter of the term is missing
-
         for node, errors in self.sets[state]:
-            if node in self.stem_ends and not errors:
-                reach(node, 0)
+            if errors <= self.stem_ends.get(node, (-1, 0))[0]:
+                self._reach(least, node, errors)
             for own, child in self.children[node].items():
-                if own == letter:
-                    reach(child, errors)
-                elif node:
-                    reach(child, errors + 1)
-            if node:
-                reach(node, errors + 1)
+                self._reach(least, child, errors + (own != letter))
+            self._reach(least, node, errors + 1)
         to = self.steps[state][letter] = self._number(frozenset(least.items()))
         return to
 
-    def _weigh(self, word: str) -> float:
+    def errors(self, word: str) -> int | None:
+        """The fewest spelling errors that make a term of a lower-case word, None if it is near none."""
         state = self.start
         for letter in word:
             to = self.steps[state].get(letter)
             state = self._step(state, letter) if to is None else to
             if state == self.dead:
-                return 0.0
-        errors = [e for node, e in self.sets[state] if e <= self.ends.get(node, -1) or node in self.stem_ends and not e]
-        if not errors or min(errors) and word in self.clean:
+                return None
+        found = []
+        for node, errors in self.sets[state]:
+            allowed, letters = self.stem_ends.get(node, (-1, 0))
+            if errors <= self.ends.get(node, -1) or errors <= allowed and (not errors or len(word) > letters):
+                found.append(errors)
+        return min(found, default=None)
+
+    def _weigh(self, word: str) -> float:
+        errors = self.errors(word)
+        if errors is None or errors and word in self.clean:
             return 0.0
-        return SPELLED if min(errors) == 0 else MISSPELLED
+        return self.misspelled if errors else SPELLED
 
     def weight(self, word: str) -> float:
         """How strongly a lower-case word speaks for toxicity, by itself."""
@@ -204,6 +215,25 @@ def choose_terms(found: dict[str, int]) -> tuple[set[str], set[str]]:
     return {w for w in words if not any(w.startswith(s) for s in chosen)}, chosen
 
 
+def misspell(word: str) -> str:
+    """``word`` with one letter hidden, left out or doubled; which one depends on the word."""
+    kind, at = divmod(zlib.crc32(word.encode("utf-8", "surrogatepass")), len(word))
+    return word[:at] + ("*", "", 2 * word[at])[kind % 3] + word[at + 1:]
+
+
+def weigh_misspelled(planted: list[set[str]], halves: tuple[list[set[str]], list[set[str]]]) -> float:
+    """Chance that a text with a misspelled find is toxic.
+
+    ``planted`` has the finds of each toxic text after its terms were
+    misspelled, ``halves`` those of clean texts. A half's words count as known
+    to be clean in the other half only, as unseen texts have new words too.
+    """
+    known = [set().union(*half) for half in halves]
+    wrong = sum(bool(found - known[1 - i]) for i, half in enumerate(halves) for found in half)
+    right = sum(bool(found - known[0] - known[1]) for found in planted)
+    return min(SPELLED, (right + 1) / (right + wrong + 2))
+
+
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, most_toxic: int = MOST_TOXIC, most_clean: int = MOST_CLEAN,
     share: float = 0.02, purity: float = 0.98,
@@ -211,7 +241,8 @@ def learn_lexicon(
     """Terms in at least ``share`` of the toxic texts, of whose texts ``purity`` are toxic.
 
     Learns from at most ``most_toxic`` and ``most_clean`` labelled documents,
-    chosen by a hash of their id. Rows of ``labels`` without id or ``toxic``
+    chosen by a hash of their id. The same texts, the toxic ones with planted
+    misspellings, tell the weight of a misspelled find. Rows of ``labels`` without id or ``toxic``
     are left out. Without toxic texts the lexicon is empty.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
@@ -230,15 +261,27 @@ def learn_lexicon(
     least = max(share * toxic, by_chance)
     pure = counted.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
     words, stems = choose_terms({r.term: r.toxic for r in pure.collect()})
-    matcher = TermMatcher(Lexicon(frozenset(words), frozenset()))
+    terms = Lexicon(frozenset(words), frozenset(stems))
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = TermMatcher(terms)
         for batch in slices(batches):
-            found = {w for t in batch.column("text") for w in WORD.findall((t.as_py() or "").lower()) if matcher.weight(w)}
-            yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(found), pa.string())})
-
-    near = texts.where("toxic = 0").mapInArrow(near_terms, "term string").distinct().collect() if words else []
-    return Lexicon(frozenset(words), frozenset(stems), frozenset(r.term for r in near) - words)
+            groups, near = [], []
+            for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                text = (text.as_py() or "").lower()
+                own = set(WORD.findall(text))
+                if label:
+                    own = {misspell(w) for w in own if matcher.errors(w) == 0}
+                groups.append(2 if label else zlib.crc32(text.encode("utf-8", "surrogatepass")) % 2)
+                near.append(sorted(w for w in own if matcher.errors(w)))
+            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int32()), pa.array(near, pa.list_(pa.string()))], ["part", "near"])
+
+    found: tuple[list[set[str]], ...] = ([], [], [])
+    if words or stems:
+        for r in texts.mapInArrow(near_terms, "part int, near array<string>").where("size(near) > 0").collect():
+            found[r.part].append(set(r.near))
+    clean = frozenset().union(*found[0], *found[1])
+    return Lexicon(terms.words, terms.stems, clean, weigh_misspelled(found[2], found[:2]))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "score") -> DataFrame:

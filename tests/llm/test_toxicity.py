@@ -1,5 +1,6 @@
 from demandcast.llm.toxicity import (
-    Lexicon, TermMatcher, choose_terms, drop_toxic, edits_allowed, is_quoted, learn_lexicon, score_toxicity, toxicity_job,
+    THRESHOLD, Lexicon, TermMatcher, choose_terms, drop_toxic, edits_allowed, is_quoted, learn_lexicon, score_toxicity, toxicity_job,
+    weigh_misspelled,
 )
 
 DOCS = "doc_id bigint, text string, score string"
@@ -19,10 +20,10 @@ def test_automaton_agrees_with_edit_distance():
     matcher = TermMatcher(TERMS)
     words = {"moron", "pathetic"}
     for _ in range(2):
-        words |= {w[:i] + c + w[j:] for w in words for i in range(1, len(w) + 1) for j in (i, i + 1) for c in ("", "o", "x")}
+        words |= {w[:i] + c + w[j:] for w in words for i in range(len(w) + 1) for j in (i, i + 1) for c in ("", "o", "x")}
     words = sorted(words)[::7]
     for word in words:
-        near = any(word[0] == t[0] and distance(word, t) <= edits_allowed(t) for t in TERMS.words)
+        near = any(distance(word, t) <= edits_allowed(t) for t in TERMS.words)
         assert (matcher.weight(word) > 0) == (near and word not in TERMS.clean), word
 
 
@@ -32,6 +33,22 @@ def test_stems_take_any_ending_and_short_terms_no_errors():
     assert weight("scum") and not weight("scam")
 
 
+def test_errors_in_first_letters_and_stems():
+    # Made-up misspellings for the test.
+    weight = TermMatcher(TERMS).weight
+    assert weight("*oron") and weight("oron") and weight("xmoron") and weight("$athet1c")
+    assert weight("1oweqabc") and weight("lowxqabc") and not weight("1owxqabc")
+
+
+def test_one_misspelled_term_is_enough_if_clean_texts_have_none_like_it(make):
+    # Made-up texts for the test.
+    docs = make([(i, "good words " + "moron" * (i < 40), "") for i in range(100)], DOCS)
+    lexicon = learn_lexicon(docs, make([(i, int(i < 40)) for i in range(100)], "doc_id bigint, toxic int"))
+    assert TermMatcher(lexicon).score("you *oron") >= THRESHOLD
+    assert weigh_misspelled([{"m*ron"}] * 10, ([{"morn"}] * 10, [{"boron"}] * 10)) < 0.5
+    assert weigh_misspelled([], ([], [])) == 0.5
+
+
 def test_quotation_counts_less():
     # Made-up sentences for the test.
     matcher = TermMatcher(TERMS)

@@ -3,8 +3,8 @@
 Each string of ``window`` bytes has a key: the least hash of the short strings
 in it. Neighbours mostly share their key and stay together as one piece. Pieces
 whose key occurs once can't repeat; all others go to the shard of their key,
-where equal strings meet. A shard sorts its suffixes in files, so that it may
-be much larger than memory (see ``suffix_sort``): neighbours that share a
+where equal strings meet. A shard that turns out large sorts its suffixes in
+files, so that it may be much larger than memory (see ``suffix_sort``): neighbours that share a
 whole window are repeats.
 
 Equal pieces count once for each task that finds them, so a text with millions
@@ -32,7 +32,7 @@ from demandcast.session import new_run_folder
 WINDOW_BYTES = 200
 #: Bytes whose hash can be the key of a window around them.
 KEY_BYTES = 24
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 4_000_000
 WINDOWS_AT_ONCE = 1 << 20
 #: Letters of a shard's text: its end, the end of a piece, and the bytes after those.
 END, GAP, FIRST_BYTE, LETTERS = 0, 1, 2, 258

@@ -11,8 +11,9 @@ The queue is a file with a stretch for each first letter. Entries are taken and
 put back in blocks that end before the first place that the block itself still
 fills. An entry comes with the length of the prefix it shares with the one
 before it, up to a limit; predecessors with the same letter share one more than
-the least of all entries between their sources. Text, queue and values are
-mapped files that vanish when closed, so a text can be much larger than memory.
+the least of all entries between their sources. From a certain size on, text, queue
+and values are mapped files that vanish when closed, so a text can be much
+larger than memory.
 """
 
 from __future__ import annotations
@@ -24,16 +25,19 @@ import numpy as np
 BLOCK = 1 << 16
 #: Shorter texts of names are sorted in memory, longer ones by induction again.
 IN_MEMORY = 1 << 22
+#: Larger arrays lie in files.
+ARRAY_BYTES = 1 << 26
 EMPTY = -1
 
 
-def stored(size: int, kind: type, fill: int | None = None) -> np.ndarray:
-    """An array in an unnamed temporary file."""
+def stored(size: int, kind: type, fill: int = 0) -> np.ndarray:
+    """An array, in an unnamed temporary file if it is large."""
+    if size * np.dtype(kind).itemsize <= ARRAY_BYTES:
+        return np.full(size, fill, kind)
     with tempfile.TemporaryFile() as file:
-        data = np.memmap(file, kind, "w+", shape=max(size, 1)).view(np.ndarray)[:size]
-    if fill:
-        for at in range(0, size, BLOCK * 16):
-            data[at:at + BLOCK * 16] = fill
+        data = np.memmap(file, kind, "w+", shape=size).view(np.ndarray)
+    for at in range(0, size if fill else 0, BLOCK * 16):
+        data[at:at + BLOCK * 16] = fill
     return data
 
 

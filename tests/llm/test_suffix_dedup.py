@@ -49,10 +49,11 @@ def test_empty_tables(make):
     assert [r.n_removed for r in repeated_strings(make([(1, None, "", "")], DOCS)).collect()] == [0]
 
 
-@pytest.mark.parametrize("block, in_memory", [(1 << 16, 1 << 22), (8, 0), (3, 1 << 22)])
-def test_suffixes_are_sorted_with_their_common_prefixes(monkeypatch, block, in_memory):
+@pytest.mark.parametrize("block, in_memory, array_bytes", [(1 << 16, 1 << 22, 1 << 26), (8, 0, 0), (3, 1 << 22, 0)])
+def test_suffixes_are_sorted_with_their_common_prefixes(monkeypatch, block, in_memory, array_bytes):
     monkeypatch.setattr(suffix_sort, "BLOCK", block)
     monkeypatch.setattr(suffix_sort, "IN_MEMORY", in_memory)
+    monkeypatch.setattr(suffix_sort, "ARRAY_BYTES", array_bytes)
     rng = random.Random(block)
     for _ in range(300):
         letters, limit = rng.choice([1, 2, 3, 5]), rng.choice([3, 5, 100])

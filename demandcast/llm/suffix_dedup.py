@@ -34,8 +34,8 @@ WINDOW_BYTES = 200
 KEY_BYTES = 24
 SHARD_BYTES = 4_000_000
 WINDOWS_AT_ONCE = 1 << 20
-#: Letters of a shard's text: its end, the end of a piece, and the bytes after those.
-END, GAP, FIRST_BYTE, LETTERS = 0, 1, 2, 258
+#: Letters of a shard's text: its end, the end of a piece, and the bytes after those. UTF-8 has none above 0xF7.
+END, GAP, FIRST_BYTE, LAST_BYTE, LETTERS = 0, 1, 2, 0xF8, 256
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
@@ -110,7 +110,7 @@ class Shard:
     def __init__(self, window: int):
         self.window, self.digests, self.sizes, self.copies = window, [], [], []
         self.known: dict[bytes, int] = {}
-        self.text, self.used = stored(1 << 20, np.uint16), 0
+        self.text, self.used = stored(1 << 20, np.uint8), 0
 
     def add(self, digest: bytes, piece: bytes | None) -> None:
         """Add a piece; one without text is a copy of a piece that comes along elsewhere."""
@@ -122,12 +122,12 @@ class Shard:
         if piece is None or self.sizes[at] is not None:
             return
         if self.used + len(piece) + 2 > len(self.text):
-            larger = stored(2 * (self.used + len(piece) + 2), np.uint16)
+            larger = stored(2 * (self.used + len(piece) + 2), np.uint8)
             for a, b in blocks(self.used):
                 larger[a:b] = self.text[a:b]
             self.text = larger
         self.sizes[at] = self.used, len(piece)
-        self.text[self.used:self.used + len(piece)] = np.frombuffer(piece, np.uint8).astype(np.uint16) + FIRST_BYTE
+        self.text[self.used:self.used + len(piece)] = np.minimum(np.frombuffer(piece, np.uint8), LAST_BYTE) + FIRST_BYTE
         self.used += len(piece) + 1
         self.text[self.used - 1] = GAP
 

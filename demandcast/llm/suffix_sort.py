@@ -157,13 +157,14 @@ def shared(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray | in
     """How many letters the suffixes ``a`` and ``b`` share, up to ``most``."""
     found = np.zeros(len(a), np.int64)
     most = np.minimum(np.broadcast_to(most, len(a)), len(text) - np.maximum(a, b))
-    left = np.flatnonzero(most > 0)
-    while len(left):
-        at = found[left]
-        same = text[a[left] + at] == text[b[left] + at]
-        left = left[same]
-        found[left] += 1
-        left = left[found[left] < most[left]]
+    for step in (8 // text.itemsize, 1):  # as many letters at once as a word holds, then the last ones
+        words = np.ndarray((max(len(text) - step + 1, 0),), f"<u{step * text.itemsize}", text, strides=text.strides)
+        left = np.flatnonzero(most >= step + found)
+        while len(left):
+            at = found[left]
+            left = left[words[a[left] + at] == words[b[left] + at]]
+            found[left] += step
+            left = left[found[left] + step <= most[left]]
     return found
 
 

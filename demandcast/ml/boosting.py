@@ -1,0 +1,320 @@
+"""Boosted regression trees, grown in one barrier stage instead of a Spark job per tree level.
+
+Each task keeps its rows as small bin numbers. For every level of a tree it adds
+up residuals by node and bin, and the tasks hand each other those sums, so all of
+them choose the same splits. What is sent grows with nodes, bins and tasks, not
+with rows. As Spark takes about a second for each exchange, half a million rows
+stay in one task, which needs none.
+
+Rounds are grown in parts of ``ROUNDS_AT_ONCE``. The trees of a part are written
+before the next one starts, so a lost executor costs at most one part.
+"""
+
+from __future__ import annotations
+
+import base64
+import json
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import BarrierTaskContext, keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandcast.session import new_run_folder
+
+BINS = 64
+ROWS_PER_TASK = 500_000
+MOST_TASKS = 32
+ROUNDS_AT_ONCE = 250
+
+
+@dataclass(frozen=True)
+class Preset:
+    """How trees are grown; ``l1`` and ``l2`` shrink leaf values, the shares are drawn anew for each tree."""
+
+    rounds: int
+    rate: float
+    depth: int
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    l1: float = 0.0
+    l2: float = 0.0
+    seed: int = 42
+
+
+@dataclass
+class Trees:
+    """Complete binary trees: a split for each inner node, level by level, and a value for each leaf.
+
+    A row goes right if its value isn't at most the threshold. Nodes that
+    weren't split have feature -1 and send every row left.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+    def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """The value that each tree gives every row of ``x``."""
+        rows, inner = np.arange(len(x)), self.feature.shape[1]
+        for feature, threshold, value in zip(self.feature, self.threshold, self.value):
+            node = np.zeros(len(x), np.int64)
+            while len(node) and node[0] < inner:
+                own = feature[node]
+                node = 2 * node + 1 + ((own >= 0) & ~(x[rows, own] <= threshold[node]))
+            yield value[node - inner]
+
+    def to_text(self) -> str:
+        parts = {k: [v.dtype.str, list(v.shape), base64.b64encode(zlib.compress(np.ascontiguousarray(v).tobytes())).decode()]
+                 for k, v in vars(self).items()}
+        return json.dumps(parts)
+
+    @staticmethod
+    def from_text(text: str) -> Trees:
+        return Trees(**{k: np.frombuffer(zlib.decompress(base64.b64decode(data)), kind).reshape(shape)
+                        for k, (kind, shape, data) in json.loads(text).items()})
+
+    @staticmethod
+    def joined(parts: list[Trees]) -> Trees:
+        return Trees(*(np.concatenate([getattr(p, k) for p in parts]) for k in ("feature", "threshold", "value")))
+
+
+class Exchange:
+    """Sums over all tasks of a barrier stage."""
+
+    def __init__(self, context: BarrierTaskContext | None):
+        self.context = context if context and len(context.getTaskInfos()) > 1 else None
+
+    def gather(self, own: np.ndarray) -> list[np.ndarray]:
+        if not self.context:
+            return [own]
+        sent = self.context.allGather(base64.b64encode(zlib.compress(own.tobytes(), 1)).decode())
+        return [np.frombuffer(zlib.decompress(base64.b64decode(s)), own.dtype).reshape(-1, *own.shape[1:]) for s in sent]
+
+    def total(self, own: np.ndarray) -> np.ndarray:
+        return np.sum(self.gather(own[None]), axis=0)[0]
+
+
+def bin_edges(x: np.ndarray, exchange: Exchange) -> list[np.ndarray]:
+    """For each feature up to ``BINS - 1`` values that split the rows of all tasks evenly."""
+    share = np.linspace(0, 1, 4 * BINS)
+    own = np.full((1, x.shape[1], len(share)), np.nan)
+    for f in range(x.shape[1]):
+        there = np.sort(x[~np.isnan(x[:, f]), f])
+        if len(there):
+            different = np.unique(there)
+            picked = different if len(different) <= len(share) else there[(share * (len(there) - 1)).astype(np.int64)]
+            own[0, f, :len(picked)] = picked
+    found = []
+    for values in np.concatenate(exchange.gather(own)).transpose(1, 0, 2):
+        values = np.sort(values[~np.isnan(values)])
+        different = np.unique(values)
+        if len(different) > BINS:
+            different = np.unique(values[np.linspace(0, len(values) - 1, BINS).astype(np.int64)])
+        found.append(different[:-1])
+    return found
+
+
+class Grower:
+    """The rows of one task, and the trees that all tasks grow together."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, preset: Preset, exchange: Exchange, task: int):
+        order = np.lexsort((*x.T, y))  # the order in which rows arrive differs from run to run
+        self.x, self.y, self.preset, self.exchange, self.task = x[order], y[order], preset, exchange, task
+        self.edges = bin_edges(self.x, exchange)
+        sizes = np.array([len(e) + 1 for e in self.edges])
+        self.starts, self.width = np.cumsum(sizes) - sizes, int(sizes.sum())
+        self.bins = np.stack([np.searchsorted(e, self.x[:, f]) for f, e in enumerate(self.edges)], 1).astype(np.int32) \
+            if len(sizes) else np.zeros((len(y), 0), np.int32)
+        self.feature = np.repeat(np.arange(len(sizes)), sizes)
+        self.last = np.zeros(self.width, bool)
+        self.last[self.starts + sizes - 1] = True
+        # each feature's most frequent bin isn't counted but is what the others leave of a node
+        counts = exchange.total(np.bincount((self.bins + self.starts).ravel(), minlength=self.width))
+        self.common = np.array([s + int(np.argmax(counts[s:s + n])) for s, n in zip(self.starts, sizes)], np.int64)
+        flat = self.bins + self.starts
+        self.row, column = np.nonzero(flat != self.common)
+        self.bin = flat[self.row, column]
+        n, total = exchange.total(np.array([len(self.y), self.y.sum()], float))
+        self.n, self.base = n, total / n if n else 0.0
+
+    def leaf(self, residuals: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        shrunk = np.sign(residuals) * np.maximum(np.abs(residuals) - self.preset.l1, 0)
+        return np.divide(shrunk, rows + self.preset.l2, out=np.zeros_like(shrunk), where=rows > 0)
+
+    def _gain(self, residuals: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        shrunk = np.maximum(np.abs(residuals) - self.preset.l1, 0) if self.preset.l1 else residuals
+        return shrunk * shrunk / (rows + (self.preset.l2 + 1e-9))
+
+    def _sums(self, node: np.ndarray, whole: np.ndarray, above: np.ndarray | None, residual: np.ndarray, entries: tuple) -> np.ndarray:
+        """Residuals and rows by node and bin, over all tasks.
+
+        Of two children only the one with fewer rows is added up; the other one
+        has what is left of their parent, whose sums are ``above``.
+        """
+        row, bins = entries
+        less = np.arange(whole.shape[1])
+        if above is not None:
+            less = np.arange(0, len(less), 2) + (whole[1, 1::2] < whole[1, ::2])
+            counted = np.zeros(whole.shape[1], bool)
+            counted[less] = True
+            own = np.flatnonzero(counted[node][row])
+            row, bins, node = row[own], bins[own], node // 2
+        place, size = (node * self.width)[row] + bins, len(less) * self.width
+        found = np.stack([np.bincount(place, residual[row], size), np.bincount(place, minlength=size)])
+        if above is None:  # the first exchange also tells the totals of all rows
+            found = self.exchange.total(np.concatenate([found, whole], axis=1))
+            found, whole[:] = found[:, :-1], found[:, -1:]
+        else:
+            found = self.exchange.total(found)
+        found = found.reshape(2, len(less), self.width)
+        found[:, :, self.common] = whole[:, less, None] - np.add.reduceat(found, self.starts, axis=2)
+        if above is None:
+            return found
+        sums = np.empty((2, whole.shape[1], self.width))
+        sums[:, less] = found
+        sums[:, less ^ 1] = above - found
+        return sums
+
+    def tree(self, residual: np.ndarray, turn: int) -> tuple[Trees, np.ndarray, np.ndarray]:
+        """One tree, the value it gives every row, and what each feature's splits gain."""
+        preset, depth = self.preset, self.preset.depth
+        everywhere = np.random.default_rng([preset.seed, turn])
+        here = np.random.default_rng([preset.seed, turn, self.task])
+        count = max(1, round(preset.feature_share * len(self.edges)))
+        used = np.isin(self.feature, everywhere.permutation(len(self.edges))[:count]) & ~self.last
+        entries, whole = (self.row, self.bin), np.array([[residual.sum()], [len(residual)]], float)
+        if preset.row_share < 1:
+            drawn = here.random(len(self.y)) < preset.row_share
+            own = drawn[self.row]
+            entries, whole = (self.row[own], self.bin[own]), np.array([[residual[drawn].sum()], [drawn.sum()]], float)
+        feature, threshold = np.full(2**depth - 1, -1, np.int32), np.zeros(2**depth - 1)
+        node, gains, sums = np.zeros(len(self.y), np.int64), np.zeros(len(self.edges)), None
+        for level in range(depth):
+            nodes = 2**level
+            sums = self._sums(node, whole, sums, residual, entries)
+            left = np.cumsum(sums, axis=2)
+            left -= (left[:, :, self.starts] - sums[:, :, self.starts])[:, :, self.feature]
+            right = whole[:, :, None] - left
+            gain = self._gain(*left) + self._gain(*right) - self._gain(*whole)[:, None]
+            gain[:, ~used] = 0
+            gain[(left[1] < 0.5) | (right[1] < 0.5)] = 0
+            best = np.argmax(gain, axis=1)
+            most = gain[np.arange(nodes), best]
+            splits = most > 1e-9 * (1 + self._gain(*whole))
+            own = np.where(splits, self.feature[best], -1)
+            np.add.at(gains, own[splits], most[splits])
+            bins = best - self.starts[own]
+            feature[nodes - 1:2 * nodes - 1] = own
+            threshold[nodes - 1:2 * nodes - 1] = [self.edges[f][b] if f >= 0 else 0.0 for f, b in zip(own, bins)]
+            mine = own[node]
+            node = 2 * node + ((mine >= 0) & (self.bins[np.arange(len(node)), mine] > bins[node]))
+            to_left = np.where(splits, left[:, np.arange(nodes), best], whole)
+            whole = np.stack([to_left, whole - to_left], axis=2).reshape(2, -1)
+        values = preset.rate * self.leaf(*whole)
+        return Trees(feature[None], threshold[None], values[None]), values[node], gains
+
+    def grow(self, before: Trees | None, rounds: range) -> tuple[Trees, np.ndarray, np.ndarray]:
+        """The trees of some rounds, the mean squared error after each, and the gains of each feature."""
+        fitted = np.full(len(self.y), self.base)
+        for values in before.leaves(self.x) if before else ():
+            fitted += values
+        trees, errors, gains = [], [], np.zeros(len(self.edges))
+        for turn in rounds:
+            tree, values, gained = self.tree(self.y - fitted, turn)
+            fitted += values
+            gains += gained
+            trees.append(tree)
+            errors.append(((self.y - fitted) ** 2).sum())
+        return Trees.joined(trees), self.exchange.total(np.array(errors)) / max(self.n, 1), gains
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    table = [b for b in batches if b.num_rows]
+    if not table:
+        return np.zeros((0, 0)), np.zeros(0)
+    x = np.concatenate([b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1) for b in table])
+    return x, np.concatenate([b.column("y").to_numpy(zero_copy_only=False) for b in table])
+
+
+class BoostedTrees(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
+    """Squared-error boosting with a preset; see the module's text for how it is spread over tasks."""
+
+    def __init__(self, preset: Preset, predictionCol: str = "prediction"):
+        super().__init__()
+        self.preset = preset
+        self._setDefault(featuresCol="features", labelCol="label")
+        self._set(predictionCol=predictionCol)
+
+    def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
+        spark, preset = dataset.sparkSession, self.preset
+        folder = new_run_folder(spark, "boosting")
+        if preset.rounds < 1 or preset.depth < 1:
+            raise ValueError("boosting takes at least one round of trees with one split")
+        rows = dataset.select(vector_to_array(self.getFeaturesCol()).alias("x"), F.col(self.getLabelCol()).cast("double").alias("y"))
+        tasks = min(rows.count() // ROWS_PER_TASK + 1, MOST_TASKS, spark.sparkContext.defaultParallelism)
+        rows = rows.repartition(tasks, F.xxhash64("x", "y"))
+        parts, errors, gains, base = [], [], None, 0.0
+        for start in range(0, preset.rounds, ROUNDS_AT_ONCE):
+            before = Trees.joined(parts) if parts else None
+            turns = range(start, min(start + ROUNDS_AT_ONCE, preset.rounds))
+
+            def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                context = BarrierTaskContext.get()
+                exchange, (x, y) = Exchange(context), _rows(batches)
+                width = int(max(np.concatenate(exchange.gather(np.array([x.shape[1]])))))
+                grower = Grower(x if len(x) else np.zeros((0, width)), y, preset, exchange, context.partitionId())
+                trees, mse, gained = grower.grow(before, turns)
+                if context.partitionId() == 0:
+                    yield pa.RecordBatch.from_pylist([{
+                        "trees": trees.to_text(), "mse": mse.tolist(), "gains": gained.tolist(), "base": float(grower.base),
+                    }])
+
+            part = f"{folder}/rounds-{start}"
+            rows.mapInArrow(grow, "trees string, mse array<double>, gains array<double>, base double", barrier=True).write.parquet(part)
+            row = spark.read.parquet(part).first()
+            parts.append(Trees.from_text(row.trees))
+            errors += [e**0.5 for e in row.mse]
+            gains, base = np.array(row.gains) + (0 if gains is None else gains), row.base
+        share = gains / gains.sum() if gains.sum() > 0 else gains
+        return BoostedTreesModel(
+            featuresCol=self.getFeaturesCol(), predictionCol=self.getPredictionCol(), trees=Trees.joined(parts).to_text(),
+            base=base, importances=share.tolist(), errors=errors,
+        )
+
+
+class BoostedTreesModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees; ``errors`` has the root mean squared error over the training rows after each round."""
+
+    trees = Param(Params._dummy(), "trees", "packed trees", typeConverter=TypeConverters.toString)
+    base = Param(Params._dummy(), "base", "mean training label", typeConverter=TypeConverters.toFloat)
+    importances = Param(Params._dummy(), "importances", "share of the gain per feature", typeConverter=TypeConverters.toListFloat)
+    errors = Param(Params._dummy(), "errors", "training error per round", typeConverter=TypeConverters.toListFloat)
+
+    @keyword_only
+    def __init__(self, featuresCol="features", predictionCol="prediction", trees=None, base=0.0, importances=None, errors=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        text, base = self.getOrDefault("trees"), self.getOrDefault("base")
+
+        @F.pandas_udf("double")
+        def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            trees = Trees.from_text(text)
+            for rows in batches:
+                total = np.full(len(rows), base)
+                for values in trees.leaves(np.vstack(rows.to_numpy())) if len(rows) else ():
+                    total += values
+                yield pd.Series(total)
+
+        return dataset.withColumn(self.getPredictionCol(), predict(vector_to_array(self.getFeaturesCol())))

@@ -1,4 +1,4 @@
-"""The six regressor options, as MLlib estimators with the service's presets."""
+"""The six regressor options with the service's presets."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.ml.boosting import BoostedTrees, Preset
 from demandcast.ml.kernel import RandomFourierFeatures
 
 MODEL_TYPES = ["ensemble", "forest", "boosted", "deep_boosted", "ridge", "kernel"]
@@ -39,20 +40,12 @@ def forest(prediction_col: str = "prediction") -> RandomForestRegressor:
     )
 
 
-def boosted(prediction_col: str = "prediction") -> GBTRegressor:
-    """500 rounds, rate 0.01, depth <= 7, 80 % rows and features per round."""
-    return GBTRegressor(
-        maxIter=500, stepSize=0.01, maxDepth=7, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-        lossType="squared", seed=42, predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY,
-    )
-
-
-def deep_boosted(prediction_col: str = "prediction") -> GBTRegressor:
-    """1,000 rounds, rate 0.01, depth <= 8, squared loss."""
-    return GBTRegressor(
-        maxIter=1000, stepSize=0.01, maxDepth=8, lossType="squared", seed=42,
-        predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY,
-    )
+#: Single boosted options: half of the rounds with sampling, or more and deeper trees on all rows.
+BOOSTED = Preset(rounds=500, rate=0.01, depth=7, row_share=0.8, feature_share=0.8, l1=0.001, l2=1.0)
+DEEP_BOOSTED = Preset(rounds=1000, rate=0.01, depth=8, l2=3.0)
+#: The boosted members of the ensemble, which learn faster in fewer rounds.
+BOOSTED_MEMBER = Preset(rounds=250, rate=0.03, depth=6, row_share=0.8, feature_share=0.8, l2=1.0)
+DEEP_BOOSTED_MEMBER = Preset(rounds=250, rate=0.03, depth=6, l2=3.0)
 
 
 def ridge_reg_param(train: DataFrame, label: str, alpha: float = RIDGE_ALPHA) -> float:
@@ -80,10 +73,8 @@ def ensemble_stages() -> list:
     and a weighted mean of the three."""
     rf = RandomForestRegressor(numTrees=250, maxDepth=10, featureSubsetStrategy="all", seed=42,
                                predictionCol="forest_prediction", checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
-    b1 = GBTRegressor(maxIter=250, stepSize=0.03, maxDepth=6, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                      seed=42, predictionCol="boosted_prediction", checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
-    b2 = GBTRegressor(maxIter=250, stepSize=0.03, maxDepth=6, seed=42, predictionCol="deep_boosted_prediction",
-                      checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
+    b1 = BoostedTrees(BOOSTED_MEMBER, predictionCol="boosted_prediction")
+    b2 = BoostedTrees(DEEP_BOOSTED_MEMBER, predictionCol="deep_boosted_prediction")
     w1, w2, w3 = ENSEMBLE_WEIGHTS
     blend = SQLTransformer(statement=(
         f"SELECT *, ({w1} * forest_prediction + {w2} * boosted_prediction + {w3} * deep_boosted_prediction) "
@@ -97,16 +88,16 @@ def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int
     if model_type == "forest":
         return [forest()]
     if model_type == "boosted":
-        return [boosted()]
+        return [BoostedTrees(BOOSTED)]
     if model_type == "deep_boosted":
-        return [deep_boosted()]
+        return [BoostedTrees(DEEP_BOOSTED)]
     if model_type == "ridge":
         return [ridge(ridge_reg_param(train, label))]
     if model_type == "kernel":
         rff = RandomFourierFeatures(inputCol="features", outputCol="rff", gamma=KERNEL_GAMMA,
                                     numFeatures=KERNEL_FEATURES, inputDim=input_dim, seed=42)
-        lr = LinearRegression(featuresCol="rff", regParam=1.0 / KERNEL_C, elasticNetParam=0.0, solver="normal",
-                              standardization=False)
+        penalty = ridge_reg_param(train, label, alpha=1.0 / (2.0 * KERNEL_C))
+        lr = LinearRegression(featuresCol="rff", regParam=penalty, elasticNetParam=0.0, solver="normal", standardization=False)
         return [rff, lr]
     if model_type == "ensemble":
         *members, blend = ensemble_stages()

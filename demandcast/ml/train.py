@@ -14,7 +14,8 @@ from demandcast.ml.learners import MODEL_TYPES, learner_stages
 from demandcast.ml.preprocess import feature_pipeline_stages, stratified_split
 from demandcast.session import shared_folder
 
-ROW_KEY = ["Location", "Date", "Category", "Temperature", "Precipitation", "Weather_Condition"]
+#: What names a row without depending on averages, whose last digits vary from run to run.
+ROW_KEY = ["Location", "Date", "Category"]
 
 #: Trees are grown by many short passes over the training rows, so tasks shouldn't be smaller than this.
 ROWS_PER_TASK = 20_000
@@ -31,11 +32,12 @@ class TrainResult:
 
 def split_features(combined: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Feature table with ``bin`` and ``is_test``, checkpointed so training
-    restarts from stored rows rather than from the sale lines."""
+    restarts from stored rows rather than from the sale lines. Rows are split
+    by their sales as sold, before the feature table caps them."""
     shared_folder(combined.sparkSession)
-    features = build_feature_table(combined.checkpoint(eager=True))
-    key = [c for c in ROW_KEY if c in features.columns]
-    return stratified_split(features, TARGET, test_share, seed, row_key=key).checkpoint(eager=True)
+    key = [c for c in ROW_KEY if c in combined.columns]
+    split = stratified_split(combined.checkpoint(eager=True), TARGET, test_share, seed, row_key=key)
+    return build_feature_table(split).checkpoint(eager=True)
 
 
 def fit(train: DataFrame, model_type: str) -> tuple[PipelineModel, tuple]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.ml import forecast as FC
+from demandcast.ml.boosting import BoostedTreesModel
 from demandcast.ml.features import TARGET, build_feature_table
 from demandcast.ml.learners import MODEL_NAMES, forest_member
 from demandcast.ml.preprocess import fit_robust_stats, one_hot_arrays, robust_scale_sql, stratified_split
@@ -133,8 +134,8 @@ def feature_importance(spark: SparkSession, model, sample: DataFrame, k: int = 1
         values = forest.featureImportances.toArray().tolist()
     else:
         for s in model.stages:
-            if isinstance(s, GBTRegressionModel):
-                values = s.featureImportances.toArray().tolist()
+            if isinstance(s, BoostedTreesModel):
+                values = s.getOrDefault("importances")
             elif isinstance(s, LinearRegressionModel) and s.getFeaturesCol() == "features":
                 values = [abs(x) for x in s.coefficients.toArray().tolist()]
     schema = "rank int, feature string, importance double"
@@ -154,12 +155,8 @@ def top_feature_importance_job(spark: SparkSession, tables_dir: str, model_type:
 def training_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training RMSE after each round of the boosted option, from its own fitted trees."""
     res = trained(spark, tables_dir, "boosted")
-    gbt = next(s for s in res.model.stages if isinstance(s, GBTRegressionModel))
-    prep = type(res.model)(stages=[s for s in res.model.stages if s is not gbt])
-    encoded = prep.transform(res.train).select("features", F.col(TARGET).alias("label"))
-    losses = gbt.evaluateEachIteration(encoded, "squared")
-    rows = [(i + 1, float(v) ** 0.5) for i, v in enumerate(losses)]
-    return spark.createDataFrame(rows, "round int, rmse double")
+    errors = next(s for s in res.model.stages if isinstance(s, BoostedTreesModel)).getOrDefault("errors")
+    return spark.createDataFrame(list(enumerate(errors, 1)), "round int, rmse double")
 
 
 def register_model_job(spark: SparkSession, tables_dir: str, model_type: str = "ridge", user: str | None = "u_demo",

@@ -1,0 +1,62 @@
+import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from demandcast.ml import boosting
+from demandcast.ml.boosting import BoostedTrees, Exchange, Grower, Preset
+from demandcast.session import new_run_folder
+
+SMALL = Preset(rounds=12, rate=0.3, depth=4, l2=1.0)
+
+
+def made_up_rows(n=900, seed=3):
+    rng = np.random.default_rng(seed)
+    x = np.concatenate([rng.normal(size=(n, 3)).round(1), np.eye(4)[rng.integers(0, 4, n)]], 1)
+    return x, 3 * (x[:, 0] > 0.5) + x[:, 1] + 2 * x[:, 4] + rng.normal(size=n) / 10
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    x, y = made_up_rows()
+    return spark.createDataFrame([(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))], "id int, x array<double>, label double") \
+        .withColumn("features", array_to_vector("x")).cache()
+
+
+def test_first_split_is_the_best_one():
+    x, y = made_up_rows()
+    tree, _, _ = Grower(x, y, Preset(rounds=1, rate=1.0, depth=1), Exchange(None), 0).grow(None, range(1))
+    error = lambda go: sum(((y[s] - y[s].mean()) ** 2).sum() for s in (go, ~go) if s.any())
+    best = min(error(x[:, f] <= t) for f in range(x.shape[1]) for t in np.unique(x[:, f]))
+    assert error(x[:, tree.feature[0, 0]] <= tree.threshold[0, 0]) == pytest.approx(best)
+    assert y.mean() + next(tree.leaves(x)) == pytest.approx(np.where(
+        x[:, tree.feature[0, 0]] <= tree.threshold[0, 0], *(y[(x[:, tree.feature[0, 0]] <= tree.threshold[0, 0]) == k].mean() for k in (True, False))))
+
+
+def test_tasks_grow_the_same_trees_together(spark, rows, monkeypatch):
+    few = Preset(rounds=3, rate=0.3, depth=2, l1=0.1, feature_share=0.9)
+    one = BoostedTrees(few).fit(rows)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(boosting, "ROUNDS_AT_ONCE", 2)
+    many = BoostedTrees(few).fit(rows)
+    assert many.getOrDefault("errors") == pytest.approx(one.getOrDefault("errors"), rel=1e-6)
+    assert many.getOrDefault("importances") == pytest.approx(one.getOrDefault("importances"), rel=1e-6)
+
+
+def test_errors_fall_and_describe_the_saved_model(spark, rows):
+    model = BoostedTrees(SMALL).fit(rows)
+    errors = model.getOrDefault("errors")
+    assert len(errors) == 12 and all(a >= b for a, b in zip(errors, errors[1:]))
+    folder = new_run_folder(spark, "boosted-test")
+    PipelineModel([model]).write().save(folder)
+    scored = PipelineModel.load(folder).transform(rows)
+    rmse = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
+    assert rmse == pytest.approx(errors[-1])
+
+
+def test_constant_and_missing_inputs(spark):
+    rows = spark.createDataFrame([([1.0, float("nan")], 5.0), ([1.0, 2.0], 5.0), ([1.0, 3.0], 8.0)], "x array<double>, label double")
+    rows = rows.withColumn("features", array_to_vector("x"))
+    found = BoostedTrees(Preset(rounds=1, rate=1.0, depth=2)).fit(rows).transform(rows).select("prediction").collect()
+    assert [r[0] for r in found] == pytest.approx([6.5, 5.0, 6.5])  # the missing value goes with the larger ones

@@ -6,12 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.ml.boosting import BoostedTrees, Preset
 from demandcast.ml.kernel import RandomFourierFeatures
+from demandcast.ml.trees import BoostedTrees, ForestTrees, Preset, TreesModel
 
 MODEL_TYPES = ["ensemble", "forest", "boosted", "deep_boosted", "ridge", "kernel"]
 
@@ -27,23 +27,13 @@ RIDGE_ALPHA = 0.5
 KERNEL_GAMMA = 0.01
 KERNEL_C = 100.0
 KERNEL_FEATURES = 256
-CHECKPOINT_EVERY = 50
-#: Lets a whole tree level be split in one pass, and keeps each row's node instead of walking the tree again.
-TREE_MEMORY = {"maxMemoryInMB": 512, "cacheNodeIds": True}
-
-
-def forest(prediction_col: str = "prediction") -> RandomForestRegressor:
-    """500 bootstrap trees, depth <= 15, >= 2 rows per leaf, sqrt(features) per split."""
-    return RandomForestRegressor(
-        numTrees=500, maxDepth=15, minInstancesPerNode=2, featureSubsetStrategy="sqrt", bootstrap=True,
-        subsamplingRate=1.0, seed=42, predictionCol=prediction_col, checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY,
-    )
-
 
+FOREST = Preset(rounds=500, depth=15, bootstrap=True, split_root=True, least_rows=2)
 #: Single boosted options: half of the rounds with sampling, or more and deeper trees on all rows.
 BOOSTED = Preset(rounds=500, rate=0.01, depth=7, row_share=0.8, feature_share=0.8, l1=0.001, l2=1.0)
 DEEP_BOOSTED = Preset(rounds=1000, rate=0.01, depth=8, l2=3.0)
-#: The boosted members of the ensemble, which learn faster in fewer rounds.
+#: Members of the ensemble: a forest of smaller trees, and two boosted ones that learn faster in fewer rounds.
+FOREST_MEMBER = Preset(rounds=250, depth=10, bootstrap=True)
 BOOSTED_MEMBER = Preset(rounds=250, rate=0.03, depth=6, row_share=0.8, feature_share=0.8, l2=1.0)
 DEEP_BOOSTED_MEMBER = Preset(rounds=250, rate=0.03, depth=6, l2=3.0)
 
@@ -68,25 +58,24 @@ def ridge(reg_param: float, prediction_col: str = "prediction") -> LinearRegress
 
 
 def ensemble_stages() -> list:
-    """Forest (250 trees, depth 10, all features), two boosted members (250
-    rounds, rate 0.03, depth 6; the first samples 80 % of rows and features),
-    and a weighted mean of the three."""
-    rf = RandomForestRegressor(numTrees=250, maxDepth=10, featureSubsetStrategy="all", seed=42,
-                               predictionCol="forest_prediction", checkpointInterval=CHECKPOINT_EVERY, **TREE_MEMORY)
-    b1 = BoostedTrees(BOOSTED_MEMBER, predictionCol="boosted_prediction")
-    b2 = BoostedTrees(DEEP_BOOSTED_MEMBER, predictionCol="deep_boosted_prediction")
+    """Three members and their weighted mean."""
+    members = [
+        ForestTrees(FOREST_MEMBER, predictionCol="forest_prediction"),
+        BoostedTrees(BOOSTED_MEMBER, predictionCol="boosted_prediction"),
+        BoostedTrees(DEEP_BOOSTED_MEMBER, predictionCol="deep_boosted_prediction"),
+    ]
     w1, w2, w3 = ENSEMBLE_WEIGHTS
     blend = SQLTransformer(statement=(
         f"SELECT *, ({w1} * forest_prediction + {w2} * boosted_prediction + {w3} * deep_boosted_prediction) "
         f"/ {w1 + w2 + w3} AS prediction FROM __THIS__"
     ))
-    return [rf, b1, b2, blend]
+    return [*members, blend]
 
 
 def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int) -> list:
     """Stages for ``model_type`` reading ``features`` and writing ``prediction``; the ensemble's members come fitted."""
     if model_type == "forest":
-        return [forest()]
+        return [ForestTrees(FOREST)]
     if model_type == "boosted":
         return [BoostedTrees(BOOSTED)]
     if model_type == "deep_boosted":
@@ -106,14 +95,9 @@ def learner_stages(model_type: str, train: DataFrame, label: str, input_dim: int
     raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
 
 
-def forest_member(model):
-    """The random forest inside a fitted pipeline (the forest option or the ensemble's member)."""
-    from pyspark.ml.regression import RandomForestRegressionModel
-
-    for stage in model.stages:
-        if isinstance(stage, RandomForestRegressionModel):
-            return stage
-    return None
+def forest_member(model) -> TreesModel | None:
+    """The forest inside a fitted pipeline (the forest option or the ensemble's member)."""
+    return next((s for s in model.stages if isinstance(s, TreesModel) and s.getOrDefault("mean")), None)
 
 
 __all__ = ["MODEL_TYPES", "Pipeline", "learner_stages", "forest_member"]

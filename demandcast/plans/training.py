@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.ml import forecast as FC
-from demandcast.ml.boosting import BoostedTreesModel
 from demandcast.ml.features import TARGET, build_feature_table
 from demandcast.ml.learners import MODEL_NAMES, forest_member
 from demandcast.ml.preprocess import fit_robust_stats, one_hot_arrays, robust_scale_sql, stratified_split
 from demandcast.ml.train import ROW_KEY, TrainResult, train_model
+from demandcast.ml.trees import TreesModel
 from demandcast.operators.forecast_reports import format_forecast, forecast_summary, forecast_timeline
 from demandcast.operators.scenario import scenario_grid
 from demandcast.operators.sales import daily_sales_by_location, money_sum
@@ -29,15 +29,10 @@ SCALED_COLUMNS = ["Temperature", "Precipitation", "Positive_Count", "Negative_Co
 ENCODED_COLUMNS = ["Weather_Condition", "Season"]
 REGISTERED_AT = dt.datetime(2025, 1, 1, 12, 0, 0)
 
-_trained: dict = {}
-
 
 def trained(spark: SparkSession, tables_dir: str, model_type: str) -> TrainResult:
-    """Train once per session, input folder and model type; later jobs reuse the fit."""
-    key = (id(spark), tables_dir, model_type)
-    if key not in _trained:
-        _trained[key] = train_model(combined_table(spark, tables_dir), model_type)
-    return _trained[key]
+    """A model of that type, fitted to the tables as they are now."""
+    return train_model(combined_table(spark, tables_dir), model_type)
 
 
 def build_feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,10 +126,10 @@ def feature_importance(spark: SparkSession, model, sample: DataFrame, k: int = 1
     forest = forest_member(model)
     values = None
     if forest is not None:
-        values = forest.featureImportances.toArray().tolist()
+        values = forest.getOrDefault("importances")
     else:
         for s in model.stages:
-            if isinstance(s, BoostedTreesModel):
+            if isinstance(s, TreesModel):
                 values = s.getOrDefault("importances")
             elif isinstance(s, LinearRegressionModel) and s.getFeaturesCol() == "features":
                 values = [abs(x) for x in s.coefficients.toArray().tolist()]
@@ -155,7 +150,7 @@ def top_feature_importance_job(spark: SparkSession, tables_dir: str, model_type:
 def training_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training RMSE after each round of the boosted option, from its own fitted trees."""
     res = trained(spark, tables_dir, "boosted")
-    errors = next(s for s in res.model.stages if isinstance(s, BoostedTreesModel)).getOrDefault("errors")
+    errors = next(s for s in res.model.stages if isinstance(s, TreesModel)).getOrDefault("errors")
     return spark.createDataFrame(list(enumerate(errors, 1)), "round int, rmse double")
 
 
@@ -190,7 +185,8 @@ def forecast_scenario_job(spark: SparkSession, tables_dir: str, model_type: str
 
 
 def prediction_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = trained(spark, tables_dir, "ensemble")
+    """How far the trees of the forest option spread for each row of the first accepted request."""
+    res = trained(spark, tables_dir, "forest")
     grid, history = _grid_and_history(spark, tables_dir)
     pred = FC.predict(res.model, _first_request(grid), history)
     out = FC.with_intervals(res.model, pred, ["Date", "Category"])

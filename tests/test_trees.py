@@ -4,8 +4,8 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from demandcast.ml import boosting
-from demandcast.ml.boosting import BoostedTrees, Exchange, Grower, Preset
+from demandcast.ml import trees
+from demandcast.ml.trees import BoostedTrees, Exchange, ForestTrees, Grower, Preset
 from demandcast.session import new_run_folder
 
 SMALL = Preset(rounds=12, rate=0.3, depth=4, l2=1.0)
@@ -29,21 +29,35 @@ def test_first_split_is_the_best_one():
     tree, _, _ = Grower(x, y, Preset(rounds=1, rate=1.0, depth=1), Exchange(None), 0).grow(None, range(1))
     error = lambda go: sum(((y[s] - y[s].mean()) ** 2).sum() for s in (go, ~go) if s.any())
     best = min(error(x[:, f] <= t) for f in range(x.shape[1]) for t in np.unique(x[:, f]))
-    assert error(x[:, tree.feature[0, 0]] <= tree.threshold[0, 0]) == pytest.approx(best)
-    assert y.mean() + next(tree.leaves(x)) == pytest.approx(np.where(
-        x[:, tree.feature[0, 0]] <= tree.threshold[0, 0], *(y[(x[:, tree.feature[0, 0]] <= tree.threshold[0, 0]) == k].mean() for k in (True, False))))
+    assert error(x[:, tree.feature[0]] <= tree.threshold[0]) == pytest.approx(best)
+    left = x[:, tree.feature[0]] <= tree.threshold[0]
+    assert y.mean() + next(tree.leaves(x)) == pytest.approx(np.where(left, y[left].mean(), y[~left].mean()))
 
 
 def test_tasks_grow_the_same_trees_together(spark, rows, monkeypatch):
     few = Preset(rounds=3, rate=0.3, depth=2, l1=0.1, feature_share=0.9)
     one = BoostedTrees(few).fit(rows)
-    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 300)
-    monkeypatch.setattr(boosting, "ROUNDS_AT_ONCE", 2)
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(trees, "ROUNDS_AT_ONCE", 2)
     many = BoostedTrees(few).fit(rows)
     assert many.getOrDefault("errors") == pytest.approx(one.getOrDefault("errors"), rel=1e-6)
     assert many.getOrDefault("importances") == pytest.approx(one.getOrDefault("importances"), rel=1e-6)
 
 
+def test_forest_is_the_mean_of_trees_that_differ(spark, rows, monkeypatch):
+    preset = Preset(rounds=20, depth=9, bootstrap=True, split_root=True, least_rows=2)
+    model = ForestTrees(preset).fit(rows)
+    scored = model.transform(rows).withColumn("each", model.each_tree()).select("prediction", "label", "each").toPandas()
+    each = np.stack(scored.each)
+    assert each.shape == (900, 20)
+    assert scored.prediction.to_numpy() == pytest.approx(each.mean(axis=1))
+    assert each.std(axis=1).mean() > 0.05
+    assert ((scored.prediction - scored.label) ** 2).mean() < 0.2 * scored.label.var()
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 500)
+    spread = ForestTrees(Preset(rounds=2, depth=3, bootstrap=True)).fit(rows).transform(rows)
+    assert spread.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0] < 0.5 * scored.label.var()
+
+
 def test_errors_fall_and_describe_the_saved_model(spark, rows):
     model = BoostedTrees(SMALL).fit(rows)
     errors = model.getOrDefault("errors")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def accuracy_level(r2: Column, mape: Column) -> Column:
     return expr.otherwise(F.lit(LOWEST_TIER))
 
 
-def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """r2, mae, mse, rmse, mape, accuracy_level and n_rows after clipping predictions at 0.
+def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction", keys: Sequence[str] = ()) -> DataFrame:
+    """r2, mae, mse, rmse, mape, accuracy_level and n_rows after clipping predictions at 0, for each group of ``keys``.
 
     r2 = 1 - MSE / population variance of labels, null for constant labels;
     mape = 100 * mean(|error| / max(0.01, |label|)).
@@ -33,7 +35,7 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
     y = F.col(label).cast("double")
     p = F.greatest(F.col(prediction).cast("double"), F.lit(0.0))
     err = p - y
-    m = scored.agg(
+    m = scored.groupBy(*keys).agg(
         F.avg(F.abs(err)).alias("mae"),
         F.avg(err * err).alias("mse"),
         F.var_pop(y).alias("__var"),
@@ -42,7 +44,7 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
     )
     m = m.withColumn("r2", F.when(F.col("__var") > 0, 1 - F.col("mse") / F.col("__var")))
     m = m.withColumn("rmse", F.sqrt("mse")).withColumn("accuracy_level", accuracy_level(F.col("r2"), F.col("mape")))
-    return m.select("r2", "mae", "mse", "rmse", "mape", "accuracy_level", "n_rows")
+    return m.select(*keys, "r2", "mae", "mse", "rmse", "mape", "accuracy_level", "n_rows")
 
 
 def residual_outliers(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

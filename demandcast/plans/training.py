@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.ml import forecast as FC
+from demandcast.ml.backtest import backtest
+from demandcast.ml.evaluate import regression_metrics
 from demandcast.ml.features import TARGET, build_feature_table
-from demandcast.ml.learners import MODEL_NAMES, forest_member
+from demandcast.ml.learners import MODEL_NAMES, MODEL_TYPES, forest_member
 from demandcast.ml.preprocess import fit_robust_stats, one_hot_arrays, robust_scale_sql, stratified_split
-from demandcast.ml.train import ROW_KEY, TrainResult, train_model
+from demandcast.ml.train import ROW_KEY, TrainResult, train_model, train_models
 from demandcast.ml.trees import TreesModel
 from demandcast.operators.forecast_reports import format_forecast, forecast_summary, forecast_timeline
 from demandcast.operators.scenario import scenario_grid
@@ -224,3 +226,37 @@ def train_and_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = history.join(one.select("Location").distinct(), "Location")
     summary = forecast_summary(forecast_timeline(hist, bands))
     return bands.join(text, ["Date", "Category"]).crossJoin(summary)
+
+
+def backtest_forecasts_job(spark: SparkSession, tables_dir: str, model_type: str = "ensemble") -> DataFrame:
+    """How well models of that type would have predicted each of the last five 30-day periods."""
+    return backtest(combined_table(spark, tables_dir), new_run_folder(spark, "backtest"), model_type)
+
+
+def select_forecast_model_job(spark: SparkSession, tables_dir: str, user: str | None = None) -> DataFrame:
+    """Train every model option on the same rows, rank them by held-out error, and register the best one."""
+    results = train_models(combined_table(spark, tables_dir), MODEL_TYPES)
+    found = sorted((_metrics_dict(r.metrics) | {"result": r} for r in results), key=lambda m: (m["rmse"], m["model_type"]))
+    run, best = new_run_folder(spark, "models"), found[0]
+    REG.register(spark, best.pop("result").model, f"{run}/registry", f"{run}/model", MODEL_NAMES[best["model_type"]], user, best,
+                 REGISTERED_AT)
+    columns = ["model_type", "r2", "mae", "mse", "rmse", "mape", "accuracy_level", "n_train", "n_test"]
+    return spark.createDataFrame(
+        [(rank, *(m[c] for c in columns)) for rank, m in enumerate(found, 1)],
+        "rank int, model_type string, r2 double, mae double, mse double, rmse double, mape double, accuracy_level string, "
+        "n_train bigint, n_test bigint",
+    )
+
+
+def forecast_accuracy_by_city_job(spark: SparkSession, tables_dir: str, model_type: str = "ensemble") -> DataFrame:
+    """Held-out accuracy per city and category, as one large city hides the others in the overall figures."""
+    res = trained(spark, tables_dir, model_type)
+    found = regression_metrics(res.model.transform(res.test), TARGET, "prediction", ["Location", "Category"])
+    return found.select("Location", "Category", F.col("n_rows").alias("n_test"), "r2", "mae", "mse", "rmse", "mape", "accuracy_level")
+
+
+def scenario_driver_effects_job(spark: SparkSession, tables_dir: str, model_type: str = "ensemble") -> DataFrame:
+    """How much of every forecast comes from the requested temperature, weather and sentiment."""
+    res = trained(spark, tables_dir, model_type)
+    grid, history = _grid_and_history(spark, tables_dir)
+    return FC.driver_effects(res.model, grid, history)

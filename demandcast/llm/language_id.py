@@ -31,6 +31,9 @@ SWITCH = 6.0
 #: Words count up to this many nats for one language over another, so that one odd word doesn't make a span.
 MOST_PER_WORD = 4.0
 MEMO_WORDS = 300_000
+TEXTS_AT_ONCE = 1024
+#: For fewer texts than this, a plain loop over their words is faster than arrays.
+FEW_TEXTS = 16
 #: First and last code point of the scripts told apart; letters elsewhere are of script "other".
 SCRIPTS = {
     "latin": (0x41, 0x24F), "greek": (0x370, 0x3FF), "cyrillic": (0x400, 0x52F), "hebrew": (0x590, 0x5FF),
@@ -86,17 +89,38 @@ class LanguageModel:
             self.rows.update(zip(new, range(start, start + len(new))))
         return self.costs[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
 
+    def paths(self, words: list[str], sizes: np.ndarray) -> np.ndarray:
+        """The language number of each word on the cheapest path of its text; ``sizes`` has the words of each text.
+
+        Texts advance word by word side by side, but for the few longest ones.
+        """
+        costs, found = self.text_costs(words).astype(float), np.empty(len(words), np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        sizes, starts = sizes[order], (np.cumsum(sizes) - sizes)[order]
+        alone = np.count_nonzero(sizes > sizes[FEW_TEXTS]) if len(sizes) > FEW_TEXTS else len(sizes)
+        for start, size in zip(starts[:alone].tolist(), sizes[:alone].tolist()):
+            found[start:start + size] = self._path(costs[start:start + size].tolist())
+        sizes, starts = sizes[alone:], starts[alone:]
+        total, back = np.zeros((len(sizes), len(self.languages))), []
+        active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(1, sizes.max(initial=0) + 1))
+        for step, n in enumerate(active.tolist()):
+            own = total[:n]
+            source, jump = own.argmin(axis=1)[:, None], own.min(axis=1)[:, None] + SWITCH
+            back.append(np.where(own > jump, source, np.arange(own.shape[1])).astype(np.int16))
+            total[:n] = np.minimum(own, jump) + costs[starts[:n] + step]
+        now = total.argmin(axis=1)
+        for step in reversed(range(len(back))):
+            n = len(back[step])
+            found[starts[:n] + step] = now[:n]
+            now[:n] = back[step][np.arange(n), now[:n]]
+        return found
+
     def path(self, words: list[str]) -> np.ndarray:
-        """The language number of each word on the cheapest path."""
-        costs = self.text_costs(words).astype(float)
-        best = int(np.argmin(costs.sum(axis=0)))
-        saved = np.cumsum(costs[:, best:best + 1] - costs, axis=0)
-        lowest = np.minimum(np.minimum.accumulate(saved, axis=0), 0)
-        most = np.sort((saved - lowest).max(axis=0))  # what a stretch in each language saves
-        if most[-2:].sum() <= SWITCH:  # not even two stretches side by side, in different languages, are worth a change
-            return np.full(len(words), best)
+        return self.paths(words, np.array([len(words)]))
+
+    def _path(self, costs: list[list[float]]) -> list[int]:
         total, back = [0.0] * len(self.languages), []
-        for cost in costs.tolist():
+        for cost in costs:
             least = min(total)
             jump = least + SWITCH
             source = total.index(least)
@@ -106,7 +130,7 @@ class LanguageModel:
         for step in reversed(back):
             found.append(now)
             now = step[now]
-        return np.array(found[::-1])
+        return found[::-1]
 
     def spans(self, text: str | None) -> list[tuple[str, int, int]]:
         """``(language, first character, end)`` of each stretch of words in one language."""
@@ -117,13 +141,17 @@ class LanguageModel:
         runs = [list(own) for _, own in groupby(zip(path.tolist(), found), key=lambda x: x[0])]
         return [(self.languages[own[0][0]], own[0][1].start(), own[-1][1].end()) for own in runs]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language with most letters, and its share of them."""
-        words = WORD.findall((text or "").lower())
-        if not words or not self.languages:
-            return NO_LANGUAGE, 0.0
-        letters = np.bincount(self.path(words), np.fromiter(map(len, words), float, len(words)))
-        return self.languages[int(letters.argmax())], float(letters.max() / letters.sum())
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """For each text the language with most letters, and its share of them."""
+        own = [WORD.findall((text or "").lower()) for text in texts]
+        if not self.languages or not any(own):
+            return [NO_LANGUAGE] * len(texts), np.zeros(len(texts))
+        sizes, words = np.array([len(w) for w in own]), [w for some in own for w in some]
+        place = np.repeat(np.arange(len(texts)), sizes) * len(self.languages) + self.paths(words, sizes)
+        letters = np.bincount(place, np.fromiter(map(len, words), float, len(words)), len(texts) * len(self.languages))
+        letters = letters.reshape(len(texts), -1)
+        found = [self.languages[i] if n else NO_LANGUAGE for i, n in zip(letters.argmax(axis=1).tolist(), sizes.tolist())]
+        return found, letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
 
 
 def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,17 +199,17 @@ def learn_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (its share of the letters) for each whole text.
 
-    A text that is null or has no letter gets ``und`` and 0.
+    A text that is null or has no letter gets ``und`` and 0. Columns of these
+    names that ``docs`` already has are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     sent = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MOST_GROUPS for each language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = sent.value.predict
-        for batch in slices(batches):
-            found = [predict(t.as_py()) for t in batch.column("text")]
+        for batch in slices(batches, TEXTS_AT_ONCE):
+            found, share = sent.value.predict(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"],
+                [*batch.columns, pa.array(found, pa.string()), pa.array(share)], [*batch.schema.names, "lang_pred", "score"]
             )
 
     return docs.mapInArrow(run, with_fields(docs, lang_pred=T.StringType(), score=T.DoubleType()))

@@ -13,7 +13,23 @@ def test_spans_scripts_and_odd_rows(make):
     found = sorted((r.doc_id, r.lang_pred) for r in label_languages(odd, model).collect())
     assert found == [(1, "und"), (2, "und"), (3, "de"), (3, "en"), (4, "ru")]
     assert label_languages(odd.limit(0), model).count() == 0
-    assert learn_languages(make([], DOCS)).predict("some text") == ("und", 0.0)
+    assert learn_languages(make([], DOCS)).predict(["some text"])[0] == ["und"]
+    named = odd.selectExpr("doc_id", "text", "1 AS score", "'x' AS Lang_Pred")
+    assert sorted((r.doc_id, r.lang_pred) for r in label_languages(named, model).collect()) == found
+
+
+def test_texts_side_by_side_are_labelled_as_alone(monkeypatch):
+    import numpy as np
+
+    from demandcast.llm.language_id import LanguageModel
+
+    rng, model = np.random.default_rng(4), LanguageModel({x: {} for x in "abcd"}, {})
+    sizes = rng.integers(0, 60, 200)
+    costs = rng.choice([0.0, 1.0, 4.0], (sizes.sum(), 4))
+    monkeypatch.setattr(model, "text_costs", lambda words: costs[words])
+    words, ends = list(range(sizes.sum())), np.cumsum(sizes)
+    alone = [model.path(words[e - n:e]) for e, n in zip(ends, sizes) if n]
+    assert (model.paths(words, sizes) == np.concatenate(alone)).all()
 
 
 def test_held_out_accuracy(spark, tables):
@@ -22,7 +38,7 @@ def test_held_out_accuracy(spark, tables):
     assert found and sum(r.lang_pred == langs[r.doc_id] for r in found) >= 0.97 * len(found)
 
 
-def test_constant_path_is_only_taken_where_it_is_cheapest(monkeypatch):
+def test_path_is_the_cheapest(monkeypatch):
     import numpy as np
 
     from demandcast.llm.language_id import SWITCH, LanguageModel

@@ -10,6 +10,8 @@ millions of copies costs one row per task.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +44,14 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint", buckets: int = BUCKETS):
         self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
-        self.table = "text_digests_" + "".join(c if c.isalnum() else "_" for c in self.folder.rpartition("/")[2])
+        self.table = "text_digests_" + md5(self.folder.encode()).hexdigest()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, load_id STRING) "
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS "
             f"LOCATION '{self.folder}'"
         )
 
-    def add(self, rows: DataFrame, work: str) -> DataFrame:
+    def add(self, rows: DataFrame, work: str, load: str | None = None) -> DataFrame:
         """Judge a load and append its new texts to the index.
 
         ``rows`` has ``row_id`` (unique), ``doc_id``, ``n_chars`` and
@@ -58,8 +60,12 @@ class DigestIndex:
         Texts the index already holds are all dropped in favour of its entry.
         Returns every row with ``keep_id``, ``group_size`` (rows of this load
         with that text) and ``kept``. ``work`` is an unused folder name.
+
+        A load that may be repeated after a failure needs a name of its own,
+        ``load``: texts that the index has from an earlier try of it are still
+        new, so the repeated load keeps the same documents.
         """
-        load_id = work.rpartition("/")[2]
+        load_id = load or work.rpartition("/")[2]
         best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_id"))
         groups = written(
             rows.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size")),
@@ -92,12 +98,13 @@ def digest_columns(text) -> dict:
     }
 
 
-def find_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+def find_exact_copies(docs: DataFrame, index: DigestIndex | None = None, load: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     A null text counts as empty, so null, empty and all-white-space texts are
     copies of one another. Repeated rows are copies too: exactly one row of a
-    group has ``kept``. An empty table gives an empty result.
+    group has ``kept``. An empty table gives an empty result. ``load`` names a load
+    that may be repeated, see ``DigestIndex.add``.
     """
     spark = docs.sparkSession
     work = new_run_folder(spark, "exact-dedup")
@@ -107,12 +114,12 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> Data
         docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", *_named(digest_columns(text_or_empty()))),
         f"{work}/rows",
     )
-    return index.add(rows, work).select(
+    return index.add(rows, work, load).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
-def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None, load: str | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts, columns unchanged."""
     spark = docs.sparkSession
     work = new_run_folder(spark, "exact-dedup")
@@ -122,7 +129,7 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex | None = None) -> Data
     rows = written(
         staged.select(F.col(row).alias("row_id"), "doc_id", *_named(digest_columns(text_or_empty()))), f"{work}/rows"
     )
-    stays = index.add(rows, work).where("kept").select(F.col("row_id").alias(row))
+    stays = index.add(rows, work, load).where("kept").select(F.col("row_id").alias(row))
     return staged.join(stays, row, "left_semi").select(docs.columns)
 
 

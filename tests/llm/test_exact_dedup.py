@@ -41,6 +41,15 @@ def test_later_load_loses_to_the_index(spark, make):
     assert {r.doc_id: (r.keep_id, r.kept) for r in later.collect()} == {3: (1, False), 4: (4, True), 5: (4, False)}
 
 
+def test_repeated_load_keeps_its_documents(spark, make):
+    folders = [f"{new_run_folder(spark, 'digests')}/index" for _ in range(2)]  # the same last part of the name
+    for folder in folders:
+        drop_exact_copies(make([(1, "a", "")], DOCS), DigestIndex(spark, folder), "monday").count()
+        for _ in range(2):  # as if the first try had stopped after it changed the index
+            again = drop_exact_copies(make([(2, "a", ""), (3, "b", ""), (4, "b", "")], DOCS), DigestIndex(spark, folder), "tuesday")
+            assert [r.doc_id for r in again.collect()] == [3]
+
+
 def test_empty_table(make):
     assert find_exact_copies(make([], DOCS)).count() == 0
     assert drop_exact_copies(make([], DOCS)).count() == 0

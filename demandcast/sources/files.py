@@ -63,3 +63,10 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     from demandcast.sources.tables import SALES_TXN
 
     return read_csv(spark, path, SALES_TXN, timestamp_format=UPLOAD_TIMESTAMP_FORMAT)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that a glob pattern names, in any file system that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])

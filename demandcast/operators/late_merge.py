@@ -13,6 +13,9 @@ each in a folder of the run's own:
 * ``quarantine``: the new lines that the table sets aside, with the reason;
 * ``changes`` and ``batches``: the change rows, and the load days merged.
 
+The last merged day may have been incomplete, so a run looks at it again; lines
+that it has merged before are known and count once.
+
 A run counts from the moment that its progress record is written, last of all.
 What a stopped run has left behind is never read, and the next run merges the
 same batches again, once.
@@ -55,7 +58,7 @@ def _read(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFr
 
 
 def merge_pending(spark: SparkSession, lines: DataFrame, table_dir: str, up_to: dt.date | None = None) -> dt.date | None:
-    """Merge each load day after the last merged one, up to ``up_to``; returns the last one merged by now.
+    """Merge each load day from the last merged one on, up to ``up_to``; returns the last one merged by now.
 
     Lines without ``loaded_at`` belong to no batch. Of lines with the same
     txn_id the one loaded first counts.
@@ -64,7 +67,7 @@ def merge_pending(spark: SparkSession, lines: DataFrame, table_dir: str, up_to:
     last_batch = done[-1].last_batch if done else None
     due = lines.withColumn("load_day", F.to_date("loaded_at")).where("load_day IS NOT NULL")
     if last_batch:
-        due = due.where(F.col("load_day") > F.lit(last_batch))
+        due = due.where(F.col("load_day") >= F.lit(last_batch))
     if up_to:
         due = due.where(F.col("load_day") <= F.lit(up_to))
     newest = due.agg(F.max("load_day")).first()[0]
@@ -90,6 +93,8 @@ def merge_pending(spark: SparkSession, lines: DataFrame, table_dir: str, up_to:
     new.repartition("month", F.pmod("txn_id", F.lit(8))).write.partitionBy("month").parquet(f"{table_dir}/lines/run={run}")
 
     merged = spark.read.schema(LINES).parquet(f"{table_dir}/lines/run={run}")
+    if newest == last_batch and merged.isEmpty():
+        return last_batch
     merged.where("reason IS NOT NULL").select("txn_id", "Date_Text", "reason").write.parquet(
         f"{table_dir}/quarantine/run={run}"
     )
@@ -122,11 +127,13 @@ def read_daily_per_batch(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Each total holds from the batch that made it to the one before the next change.
     """
-    days = _read(spark, table_dir, "batches", BATCHES)
+    days = _read(spark, table_dir, "batches", BATCHES).distinct()
     numbered = days.withColumn("batch", F.row_number().over(Window.orderBy("load_day")))  # one row for each load day
     series = Window.partitionBy("Date", "Category").orderBy("batch")
     so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-    changes = _read(spark, table_dir, "changes", CHANGES).join(numbered, "load_day")
+    changes = _read(spark, table_dir, "changes", CHANGES).groupBy("load_day", "Date", "Category").agg(
+        F.sum("units").alias("units"), F.sum("Quantity").alias("Quantity")
+    ).join(numbered, "load_day")
     totals = changes.crossJoin(days.agg(F.count("*").cast("int").alias("batches"))).select(
         "Date", "Category", F.sum("units").over(so_far).alias("units"), F.sum("Quantity").over(so_far).alias("Quantity"),
         "batch", F.coalesce(F.lead("batch").over(series) - 1, "batches").alias("until"),

@@ -50,6 +50,18 @@ def test_every_batch_equals_a_roll_up_of_the_lines_so_far(spark, lines, monkeypa
     assert listed(states) == sorted((d, *row) for d in days for row in expected[d])
 
 
+def test_lines_that_arrive_later_on_a_merged_day_count(spark, lines):
+    folder = new_run_folder(spark, "merge-test")
+    early = lines.where("loaded_at < timestamp_ntz'2024-01-05 09:30:00'")
+    for due in (early, early, lines, lines):
+        late_merge.merge_pending(spark, due, folder, up_to=dt.date(2024, 1, 5))
+    expected = listed(prepare_sales(lines.where("date(loaded_at) <= date'2024-01-05'")))
+    assert listed(late_merge.read_daily(spark, folder)) == expected
+    states = late_merge.read_daily_per_batch(spark, folder)
+    assert listed(states.where("load_day = date'2024-01-05'").drop("load_day")) == expected
+    assert len(late_merge.read_progress(spark, folder)) == 2
+
+
 def test_no_lines(spark, lines):
     folder = new_run_folder(spark, "merge-test")
     assert late_merge.merge_pending(spark, lines.limit(0), folder) is None

@@ -13,7 +13,10 @@ from demandcast.functions.bins import SENTIMENT_BIN, TEMP_BIN, right_closed_bin
 from demandcast.functions.dates import calendar_columns
 from demandcast.functions.weather import is_rainy, is_snowy
 from demandcast.operators import windows as W
+from demandcast.operators.quantiles import exact_quantiles
 from demandcast.operators.stats import winsorize
+from demandcast.session import new_run_folder
+from demandcast.sources.files import materialize
 
 SERIES_KEYS = ["Location", "Category"]
 TARGET = "Total_Sales"
@@ -61,6 +64,8 @@ def build_feature_table(combined: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     df = W.with_expanding_mean(df, TARGET, keys, "Sales_Expanding_Mean", include_current=include_current)
     df = W.with_rolling_std(df, TARGET, keys, 7, "Sales_Volatility_7", include_current=include_current)
     df = winsorize(df, TARGET, list(cap_keys), "__capped").withColumn(TARGET, F.col("__capped")).drop("__capped")
+    if not fill_keys:  # medians of whole columns take more than one pass; they start from the stored rows
+        df = materialize(df.sparkSession, df, new_run_folder(df.sparkSession, "features"))
     present = [c for c in WINDOW_FILLED if c in df.columns]
     df = W.fill_forward_backward(df, present, keys)
     df = fill_median_mode(df, present, ["Weather_Condition", "Temp_Bin", "Sentiment_Bin", "Weather_Weekend", "Weather_Season"],
@@ -75,16 +80,19 @@ def fill_median_mode(df: DataFrame, numbers: Sequence[str], texts: Sequence[str]
                      keys: Sequence[str] = ()) -> DataFrame:
     """Nulls take the column median (numbers) or mode (text, ties lowest, else 'unknown').
 
-    Without ``keys`` the statistics are one row, attached to every row by a
-    broadcast join; with them there is one row for each group.
+    Without ``keys`` the statistics are two rows, attached to every row by
+    broadcast joins. With them there is one row for each group, and a group,
+    such as the 90 days of one request, must fit into a task.
     """
     texts = [c for c in texts if c in df.columns]
-    aggs = [F.percentile(F.col(c), F.lit(0.5)).alias(f"__md_{c}") for c in numbers]
-    aggs += [F.mode(c, True).alias(f"__mo_{c}") for c in texts]
+    modes = [F.mode(c, True).alias(f"__mo_{c}") for c in texts]
     if keys:
-        j = df.join(df.groupBy(*keys).agg(*aggs), list(keys), "left")
+        medians = [F.percentile(F.col(c), F.lit(0.5)).alias(f"__md_{c}") for c in numbers]
+        j = df.join(df.groupBy(*keys).agg(*medians, *modes), list(keys), "left")
     else:
-        j = df.crossJoin(F.broadcast(df.agg(*aggs)))
+        median_of = lambda c: F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0]))
+        medians = exact_quantiles(df, numbers, [0.5]).agg(*[median_of(c).alias(f"__md_{c}") for c in numbers])
+        j = df.crossJoin(F.broadcast(medians)).crossJoin(F.broadcast(df.agg(*modes)))
     fills = {c: F.coalesce(F.col(c), F.col(f"__md_{c}")) for c in numbers}
     fills.update({c: F.coalesce(F.col(c), F.col(f"__mo_{c}"), F.lit(unknown)) for c in texts})
     return j.withColumns(fills).drop(*[f"__md_{c}" for c in numbers], *[f"__mo_{c}" for c in texts])

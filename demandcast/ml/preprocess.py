@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.bins import right_closed_index
+from demandcast.operators.quantiles import exact_quantiles
 
 
 def _lit(v) -> str:
@@ -30,23 +31,12 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def fit_robust_stats(train: DataFrame, cols: Sequence[str], approx: bool = False) -> dict[str, tuple]:
-    """Per column (median, IQR) over training non-null values, exact by default."""
+def fit_robust_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
+    """Per column (median, IQR) over training non-null values; both None where there are none."""
     if not cols:
         return {}
-    def q(c, p):
-        return F.percentile_approx(F.col(c), p, 10_000) if approx else F.percentile(F.col(c), F.lit(p))
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [q(c, 0.5).cast("double").alias(f"m{i}"), q(c, 0.25).cast("double").alias(f"a{i}"),
-                 q(c, 0.75).cast("double").alias(f"b{i}")]
-    row = train.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(cols):
-        m, a, b = row[f"m{i}"], row[f"a{i}"], row[f"b{i}"]
-        iqr = (b - a) if a is not None and b is not None else None
-        out[c] = (m, iqr)
-    return out
+    found = {r.column_name: r.quantiles for r in exact_quantiles(train, cols, [0.25, 0.5, 0.75]).collect()}
+    return {c: (found[c][1], found[c][2] - found[c][0]) if c in found else (None, None) for c in cols}
 
 
 def robust_scale_sql(stats: dict[str, tuple], output_suffix: str = "") -> str:
@@ -73,10 +63,9 @@ def impute_sql(modes: dict[str, str | None], output_suffix: str = "") -> list[st
     return [f"coalesce({_q(c)}, {_lit(m)}) AS {_q(c + output_suffix)}" for c, m in modes.items()]
 
 
-def fitted_transform_stage(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                           approx: bool = False, suffix: str = "__in") -> SQLTransformer:
+def fitted_transform_stage(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], suffix: str = "__in") -> SQLTransformer:
     """A SQLTransformer adding scaled numerics and imputed categoricals as ``<col><suffix>``."""
-    exprs = robust_scale_sql(fit_robust_stats(train, numeric, approx), suffix)
+    exprs = robust_scale_sql(fit_robust_stats(train, numeric), suffix)
     exprs += impute_sql(fit_modes(train, categorical), suffix)
     select = ", ".join(["*"] + exprs)
     return SQLTransformer(statement=f"SELECT {select} FROM __THIS__")
@@ -111,9 +100,9 @@ def encoder_stages(levels: dict[str, list[str]], suffix: str = "__in") -> list:
     return [*idx, ohe]
 
 
-def feature_pipeline_stages(train: DataFrame, numeric, categorical, passthrough, approx: bool = False) -> list:
+def feature_pipeline_stages(train: DataFrame, numeric, categorical, passthrough) -> list:
     """Fitted scaling stage, encoder stages and the assembler producing ``features``."""
-    stages = [fitted_transform_stage(train, numeric, categorical, approx)]
+    stages = [fitted_transform_stage(train, numeric, categorical)]
     levels = varying_levels(train, categorical)
     stages += encoder_stages(levels)
     inputs = [c + "__in" for c in numeric] + list(passthrough) + [c + "__vec" for c in levels]
@@ -149,9 +138,8 @@ def stratified_split(df: DataFrame, value: str = "Total_Sales", test_share: floa
     key_cols = [F.col(c).cast("string") for c in (row_key or df.columns)]
     h = F.xxhash64(F.lit(seed), *key_cols)
     u = (F.pmod(h, F.lit(2**62)).cast("double") / float(2**62))
-    edges_row = df.agg(F.percentile(F.col(value), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).alias("e")).first()
-    raw = edges_row["e"] or []
-    edges = sorted(set(float(x) for x in raw))
+    found = exact_quantiles(df, [value], [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).first()
+    edges = sorted(set(found.quantiles)) if found else []
     if len(edges) >= 2:
         binned = df.withColumn("bin", right_closed_index(F.col(value), edges))
     else:

@@ -7,27 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quantile(col: str | Column, p: float, approx: bool = False, accuracy: int = 10_000) -> Column:
-    """Quantile ``p``: exact with linear interpolation at position p*(n-1),
-    or Spark's approximate percentile with rank error about n / accuracy."""
-    c = F.col(col) if isinstance(col, str) else col
-    if approx:
-        return F.percentile_approx(c, p, accuracy)
-    return F.percentile(c, F.lit(p))
+from demandcast.operators.quantiles import exact_quantiles
 
 
 def quartile_bounds(df: DataFrame, value: str, keys: Sequence[str], approx: bool = False, k: float = 3.0) -> DataFrame:
-    """Per key: q25, q75 and the capping bounds q25 - k*IQR and q75 + k*IQR."""
-    stats = df.groupBy(*keys).agg(
-        quantile(value, 0.25, approx).cast("double").alias("__q25"),
-        quantile(value, 0.75, approx).cast("double").alias("__q75"),
-    )
-    iqr = F.col("__q75") - F.col("__q25")
+    """Per key: q25, q75 and the capping bounds q25 - k*IQR and q75 + k*IQR.
+
+    ``approx`` takes Spark's approximate percentiles, with a rank error of about n / 10,000.
+    """
+    if approx:
+        stats = df.groupBy(*keys).agg(F.percentile_approx(value, [0.25, 0.75], 10_000).cast("array<double>").alias("quantiles"))
+    else:
+        stats = exact_quantiles(df, [value], [0.25, 0.75], keys)
+    q25, q75 = F.col("quantiles")[0], F.col("quantiles")[1]
     return stats.select(
-        *keys, "__q25", "__q75",
-        (F.col("__q25") - F.lit(k) * iqr).alias("__lo"),
-        (F.col("__q75") + F.lit(k) * iqr).alias("__hi"),
+        *keys, q25.alias("__q25"), q75.alias("__q75"),
+        (q25 - F.lit(k) * (q75 - q25)).alias("__lo"), (q75 + F.lit(k) * (q75 - q25)).alias("__hi"),
     )
 
 
@@ -41,35 +36,33 @@ def winsorize(df: DataFrame, value: str, keys: Sequence[str], out: str, approx:
     capped = F.when(v.isNull(), F.lit(None)).otherwise(
         F.when(v < F.col("__lo"), F.col("__lo")).when(v > F.col("__hi"), F.col("__hi")).otherwise(v)
     )
-    joined = df.join(bounds, on=list(keys), how="left") if keys else df.crossJoin(bounds)
+    joined = df.join(bounds, on=list(keys), how="left") if keys else df.join(F.broadcast(bounds), how="left")
     return joined.withColumn(out, capped).drop("__q25", "__q75", "__lo", "__hi")
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str], date_cols: Sequence[str] = ()) -> DataFrame:
-    """count, mean, sample std, min, p25, p50, p75, max per column, in one aggregate.
+    """count, mean, sample std, min, p25, p50, p75, max per column.
 
     Dates are described as days since 1970-01-01.
     """
     def as_number(c: str) -> Column:
         return F.unix_date(F.col(c)).cast("double") if c in date_cols else F.col(c).cast("double")
 
-    aggs = []
     names = list(cols) + [c for c in date_cols if c not in cols]
-    for i, c in enumerate(names):
-        x = as_number(c)
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            F.percentile(x, F.lit(0.25)).alias("p25"),
-            F.percentile(x, F.lit(0.5)).alias("p50"),
-            F.percentile(x, F.lit(0.75)).alias("p75"),
-            F.max(x).alias("max"),
-        ).alias(f"s{i}"))
-    row = df.agg(*aggs)
-    return row.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(names))])).alias("s")).select("s.*")
+    numbers = df.select(*[as_number(c).alias(c) for c in names])
+    row = numbers.agg(*[
+        F.struct(
+            F.lit(c).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
+        ).alias(c)
+        for c in names
+    ])
+    described = row.select(F.explode(F.array(*names)).alias("s")).select("s.*")
+    quartiles = exact_quantiles(numbers, names, [0.25, 0.5, 0.75])
+    return described.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min",
+        *[F.col("quantiles")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])], "max",
+    )
 
 
 def pearson(a: str, b: str) -> Column:

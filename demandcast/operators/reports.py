@@ -99,6 +99,29 @@ def condition_impact(df: DataFrame) -> DataFrame:
     )
 
 
+def grouped_sales(df: DataFrame) -> DataFrame:
+    """Sales per category by day and by each weather and sentiment band, from one pass over the rows.
+
+    ``panel`` names the grouping: 'trend' has a Date, the others an ``item``, null
+    for rows outside all bands. Each group has its ``total``, ``mean`` and ``n_rows``.
+    """
+    rain = "Precipitation" if "Precipitation" in df.columns else "Rainfall"
+    items = {
+        "temperature": right_closed_bin(F.col("Temperature"), *TEMPERATURE_BANDS),
+        "precipitation": right_closed_bin(F.col(rain), *RAIN_BANDS),
+        "condition": F.col("Weather_Condition"),
+        "sentiment": right_closed_bin(F.col("Sentiment_Score"), *SENTIMENT_BANDS),
+    }
+    rows = df.select("Date", "Category", "Total_Sales", *(item.alias(name) for name, item in items.items()))
+    by = ["Date", *items]
+    groups = rows.groupingSets([[F.col("Category"), F.col(c)] for c in by], "Category", *by).agg(
+        *(F.grouping(c).alias(f"without_{c}") for c in by), money_sum(F.col("Total_Sales")).alias("total"),
+        F.avg("Total_Sales").alias("mean"), F.count("*").alias("n_rows"),
+    )
+    panel = F.coalesce(*(F.when(F.col(f"without_{name}") == 0, F.lit(name)) for name in items), F.lit("trend"))
+    return groups.select(panel.alias("panel"), "Date", "Category", F.coalesce(*items).alias("item"), "total", "mean", "n_rows")
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     return correlation_long(df, [c for c in cols if c in df.columns])
 

@@ -7,18 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demandcast.functions.bins import SENTIMENT_BIN, TEMP_BIN, right_closed_bin
 from demandcast.functions.dates import season_code_of_name
 from demandcast.functions.weather import is_rainy, is_snowy
 from demandcast.operators import reports as R
-from demandcast.operators.sales import daily_sales_by_location
+from demandcast.operators.sales import daily_sales_by_location, money_sum
 from demandcast.operators.sentiment import daily_post_sentiment
 from demandcast.operators.windows import with_lags
 from demandcast.plans.enrichment import COMBINED_SQL, DAILY_POST_SENTIMENT_SQL, combined_table
 from demandcast.plans.sales import DAILY_SALES_BY_LOCATION_SQL
-from demandcast.session import new_run_folder
+from demandcast.session import new_run_folder, shared_folder
 from demandcast.sources.files import materialize
 from demandcast.sources.tables import read_table
 
@@ -91,38 +90,32 @@ def sentiment_lag_features_job(spark: SparkSession, tables_dir: str) -> DataFram
     return out.select("Location", "Date", "Category", "Sentiment_Score", "Sentiment_Lag_1", "Sentiment_Lag_7")
 
 
-DASHBOARD_SCHEMA = T.StructType([
-    T.StructField("panel", T.StringType()),
-    T.StructField("Date", T.DateType()),
-    T.StructField("Category", T.StringType()),
-    T.StructField("item", T.StringType()),
-    T.StructField("value", T.DoubleType()),
-])
-
-
 def explore_dashboard(combined: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
     """Every exploration panel as one long table (panel, Date, Category, item, value).
 
     The category filter applies to the trend and headline figures; the
     weather and sentiment impact panels and the correlations use the whole table.
+    The table is read twice, for the correlations and for the grouped sales that
+    give all other panels.
     """
-    chosen = R.filter_categories(combined, categories)
+    shared_folder(combined.sparkSession)
+    grouped = R.grouped_sales(combined).checkpoint()
+    daily = grouped.where("panel = 'trend'")
+    chosen = R.filter_categories(daily, categories)
     null_date = F.lit(None).cast("date")
     null_str = F.lit(None).cast("string")
-    kpi = R.sales_kpis(chosen)
+    kpi = chosen.agg(money_sum(F.col("total")).alias("total"), F.coalesce(F.sum("n_rows"), F.lit(0)).cast("double").alias("n_rows"))
+    headline = {"total_sales": F.col("total"), "avg_sales": F.try_divide("total", "n_rows"), "n_rows": F.col("n_rows")}
+    figures = F.explode(F.array(*(F.struct(F.lit(name).alias("item"), value.alias("value")) for name, value in headline.items())))
+    totals = daily.withColumnRenamed("total", "Total_Sales")
     parts = [
-        kpi.select(F.lit("kpi").alias("panel"), null_date.alias("Date"), null_str.alias("Category"),
-                   F.lit("total_sales").alias("item"), F.col("total_sales").alias("value")),
-        kpi.select(F.lit("kpi"), null_date, null_str, F.lit("avg_sales"), F.col("avg_sales")),
-        kpi.select(F.lit("kpi"), null_date, null_str, F.lit("n_rows"), F.col("n_rows").cast("double")),
-        R.average_daily_growth(chosen).select(F.lit("kpi"), null_date, null_str, F.lit("growth_pct"), F.col("growth_pct")),
-        R.sales_trend(chosen).select(F.lit("trend"), "Date", "Category", F.lit("Total_Sales"), "Total_Sales"),
-        R.latest_sales(combined).select(F.lit("latest"), null_date, "Category", F.lit("Latest_Sales"),
-                                        F.col("Latest_Sales").cast("double")),
-        R.temperature_impact(combined).select(F.lit("temperature"), null_date, "Category", "Temp_Band", "Avg_Sales"),
-        R.precipitation_impact(combined).select(F.lit("precipitation"), null_date, "Category", "Rain_Band", "Avg_Sales"),
-        R.condition_impact(combined).select(F.lit("condition"), null_date, "Category", "Weather_Condition", "Avg_Sales"),
-        R.sentiment_impact(combined).select(F.lit("sentiment"), null_date, "Category", "Sentiment_Band", "Avg_Sales"),
+        kpi.select(figures.alias("f")).select(F.lit("kpi").alias("panel"), null_date.alias("Date"), null_str.alias("Category"), "f.*"),
+        R.average_daily_growth(R.filter_categories(totals, categories)).select(
+            F.lit("kpi"), null_date, null_str, F.lit("growth_pct"), F.col("growth_pct")),
+        chosen.select("panel", "Date", "Category", F.lit("Total_Sales"), "total"),
+        R.latest_sales(totals).select(F.lit("latest"), null_date, "Category", F.lit("Latest_Sales"),
+                                      F.col("Latest_Sales").cast("double")),
+        grouped.where("panel <> 'trend' AND item IS NOT NULL").select("panel", null_date, "Category", "item", "mean"),
         R.correlation_matrix(combined).select(F.lit("correlation"), null_date, null_str,
                                               F.concat_ws("|", "col_a", "col_b"), "corr"),
     ]

@@ -14,7 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +34,10 @@ CHANCE = 1e-4
 SPELLED, MISSPELLED, QUOTED = 0.95, 0.5, 0.35
 CONTEXT_CHARS = 120
 OPENING, CLOSING = "“«„‹", "”»“›"
-REPORTED = re.compile(r"\b(?:said|says|called|calls|wrote|writes|quoted?|the word|the term)\b[^.!?\n]*$")
+REPORTED = re.compile(r"\b(?:said|says|called|calls|wrote|writes|quoted?|the word|the term)\b[^.!?,;\n]*$")
 MEMO_WORDS = 200_000
+#: Stems that clean texts have too, but hardly ever so many times, and the share of toxic texts among those that do.
+REPEATS, REPEATS_PURITY = (2, 3, 4), 0.9
 
 
 def edits_allowed(term: str) -> int:
@@ -47,13 +49,15 @@ def edits_allowed(term: str) -> int:
 class Lexicon:
     """Toxic ``words`` and ``stems``; ``clean`` holds words near them that clean texts use.
 
-    ``misspelled`` is the weight of a find with spelling errors.
+    ``misspelled`` is the weight of a find with spelling errors. ``repeated``
+    has stems that clean texts use too, with the weight of so many uses in one text.
     """
 
     words: frozenset[str]
     stems: frozenset[str]
     clean: frozenset[str] = frozenset()
     misspelled: float = MISSPELLED
+    repeated: dict[str, dict[int, float]] = field(default_factory=dict)
 
 
 class TermMatcher:
@@ -73,6 +77,7 @@ class TermMatcher:
             self.ends[self._add(term, edits_allowed(term))] = edits_allowed(term)
         for stem in sorted(lexicon.stems):
             self.stem_ends[self._add(stem, edits_allowed(stem))] = edits_allowed(stem), len(stem)
+        self.repeated = {self._add(stem, 0): weights for stem, weights in lexicon.repeated.items()}
         self.numbers: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -81,6 +86,7 @@ class TermMatcher:
         self.start = self._number(frozenset(first.items()))
         self.dead = self._number(frozenset())
         self.memo: dict[str, float] = {}
+        self.passed_memo: dict[str, tuple[int, ...]] = {}
 
     def _add(self, term: str, room: int) -> int:
         """Node of ``term``; every node knows the most errors that a term below it allows."""
@@ -149,12 +155,37 @@ class TermMatcher:
             known = self.memo[word] = self._weigh(word)
         return known
 
+    def passed(self, word: str) -> tuple[int, ...]:
+        """The nodes of repeated stems that ``word`` starts with."""
+        known = self.passed_memo.get(word)
+        if known is None:
+            if len(self.passed_memo) >= MEMO_WORDS:
+                self.passed_memo.clear()
+            node, found = 0, []
+            for letter in word[:LONGEST_STEM]:
+                node = self.children[node].get(letter)
+                if node is None:
+                    break
+                if node in self.repeated:
+                    found.append(node)
+            known = self.passed_memo[word] = tuple(found)
+        return known
+
+    def repeats(self, text: str) -> float:
+        """The strongest evidence of a stem that comes up several times outside quotations."""
+        times: Counter = Counter()
+        for found in WORD.finditer(text):
+            nodes = self.passed(found[0])
+            if nodes and not is_quoted(text, found.start(), found.end()):
+                times.update(nodes)
+        return max((w for node, n in times.items() for least, w in self.repeated[node].items() if n >= least), default=0.0)
+
     def score(self, text: str | None) -> float:
         """1 less the chance that every find is harmless."""
         text = (text or "").lower()
         weight = self.weight
         toxic = {w for w in set(WORD.findall(text)) if weight(w)}
-        harmless = 1.0
+        harmless = 1 - self.repeats(text) if self.repeated else 1.0
         if toxic:
             for found in WORD.finditer(text):
                 if found[0] in toxic:
@@ -167,13 +198,15 @@ class TermMatcher:
 
 def is_quoted(text: str, start: int, end: int) -> bool:
     """Whether the words around say that text[start:end] is someone else's."""
-    before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
-    before, after = before.rpartition("\n")[2], after.partition("\n")[0]
-    if before.count('"') % 2 and '"' in after:
+    line = text.rfind("\n", 0, start) + 1
+    after = text[end:end + CONTEXT_CHARS].partition("\n")[0]
+    if '"' in after and text.count('"', line, start) % 2:
         return True
-    opened = max(before.rfind(c) for c in OPENING)
-    if opened >= 0 and not any(c in before[opened + 1:] for c in CLOSING) and any(c in after for c in CLOSING):
+    if any(c in after for c in CLOSING) and max(text.rfind(c, line, start) for c in OPENING) > max(
+        text.rfind(c, line, start) for c in CLOSING
+    ):
         return True
+    before = text[max(line, start - CONTEXT_CHARS):start]
     return bool(REPORTED.search(before))
 
 
@@ -192,9 +225,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in slices(batches):
         for text, label in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-            words = set(WORD.findall((text.as_py() or "").lower()))
-            stems = {w[:n] + "*" for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
-            counts[label].update(words | stems)
+            words = Counter(WORD.findall((text.as_py() or "").lower()))
+            stems: Counter = Counter()
+            for word, times in words.items():
+                for n in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1):
+                    stems[word[:n] + "*"] += times
+            counts[label].update(words.keys() | stems.keys())
+            counts[label].update(f"{stem}{least}" for stem, times in stems.items() for least in REPEATS if times >= least)
         if len(counts[0]) + len(counts[1]) > 300_000:
             yield from out()
     yield from out()
@@ -240,6 +277,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Terms in at least ``share`` of the toxic texts, of whose texts ``purity`` are toxic.
 
+    Stems that clean texts have as well count from the number of times on that
+    is rare among them. A term that such a stem accounts for is left out.
     Learns from at most ``most_toxic`` and ``most_clean`` labelled documents,
     chosen by a hash of their id. The same texts, the toxic ones with planted
     misspellings, tell the weight of a misspelled find. Rows of ``labels`` without id or ``toxic``
@@ -259,8 +298,18 @@ def learn_lexicon(
         return Lexicon(frozenset(), frozenset())
     by_chance = math.log(CHANCE) / math.log((toxic + 1) / (toxic + clean + 2))
     least = max(share * toxic, by_chance)
-    pure = counted.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
-    words, stems = choose_terms({r.term: r.toxic for r in pure.collect()})
+    repeats = F.col("term").rlike(r"\*\d$")
+    pure = F.col("toxic") >= F.when(repeats, REPEATS_PURITY).otherwise(purity) * (F.col("toxic") + F.col("clean"))
+    singles, repeated, most = {}, {}, Counter()
+    for r in counted.where((F.col("toxic") >= least) & pure).select("term", "toxic", "clean", repeats.alias("repeats")).collect():
+        if r.repeats:
+            stem = r.term[:-2]
+            repeated.setdefault(stem, {})[int(r.term[-1])] = min(SPELLED, (r.toxic + 1) / (r.toxic + r.clean + 2))
+            most[stem] = max(most[stem], r.toxic)
+        else:
+            singles[r.term] = r.toxic
+    explained = lambda term, n: any(most[term[:size]] >= n for size in range(SHORTEST_STEM, LONGEST_STEM + 1))
+    words, stems = choose_terms({t: n for t, n in singles.items() if not explained(t, n)})
     terms = Lexicon(frozenset(words), frozenset(stems))
 
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,7 +330,7 @@ def learn_lexicon(
         for r in texts.mapInArrow(near_terms, "part int, near array<string>").where("size(near) > 0").collect():
             found[r.part].append(set(r.near))
     clean = frozenset().union(*found[0], *found[1])
-    return Lexicon(terms.words, terms.stems, clean, weigh_misspelled(found[2], found[:2]))
+    return Lexicon(terms.words, terms.stems, clean, weigh_misspelled(found[2], found[:2]), repeated)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, column: str = "score") -> DataFrame:

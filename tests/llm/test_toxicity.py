@@ -58,6 +58,26 @@ def test_quotation_counts_less():
     assert is_quoted("«a b»", 3, 4) and not is_quoted("«a» b «c»", 4, 5)
 
 
+def test_quotation_ends_where_it_is_closed():
+    # Made-up sentences for the test.
+    score = TermMatcher(TERMS).score
+    long_quotation = '"' + "we walked along the river " * 8 + '"'
+    assert score(f'{long_quotation} you moron, he was told in "the park"') > 0.7
+    assert score("i called you yesterday, you moron") > 0.7
+    assert score(f'"{"we walked along the river " * 8} moron" she read') < 0.7
+
+
+def test_stem_of_clean_texts_counts_when_it_repeats(make):
+    # Made-up texts for the test.
+    use = lambda i, n: " ".join(f"drok{chr(97 + (i + j) % 26)}{i}" for j in range(n))
+    docs = make([(i, f"good words {use(i, 3 if i < 40 else i % 2)}", "") for i in range(200)], DOCS)
+    lexicon = learn_lexicon(docs, make([(i, int(i < 40)) for i in range(200)], "doc_id bigint, toxic int"))
+    score = TermMatcher(lexicon).score
+    assert not lexicon.words and not lexicon.stems and "drok" in lexicon.repeated
+    assert score("a drokx, a droky and a drokz") >= THRESHOLD > score("a drokx") == 0
+    assert score('they wrote "drokx droky drokz" there') < THRESHOLD
+
+
 def test_nulls_empty_and_long_texts(make):
     rows = [(1, None, "s"), (2, "", "s"), (3, "fine " * 50_000 + "moron", "s"), (3, "ok", "s"), (None, "scum", "s")]
     table = make(rows, DOCS)
@@ -75,7 +95,10 @@ def test_learns_words_and_stems(make):
     assert choose_terms({}) == (set(), set())
 
 
-def test_held_out_accuracy(spark, tables):
+def test_held_out_toxic_and_clean_texts(spark, data_root):
+    tables = f"{data_root}/sf0.1"
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
-    found = [r for r in toxicity_job(spark, tables).collect() if r.held_out and labels.get(r.doc_id) is not None]
-    assert found and sum(r.predicted == labels[r.doc_id] for r in found) >= 0.95 * len(found)
+    found = [r for r in toxicity_job(spark, tables).collect() if r.held_out]
+    toxic, clean = ([r.predicted for r in found if labels.get(r.doc_id) == label] for label in (1, 0))
+    assert sum(toxic) >= 0.9 * len(toxic) > 0
+    assert sum(clean) <= 0.02 * len(clean)

@@ -1,9 +1,9 @@
 """Strings of many bytes that occur more than once in a corpus, cut out everywhere.
 
 Each string of ``window`` bytes has a key: the least hash of the short strings
-in it. Neighbours mostly share their key and stay together as one piece. Pieces
-whose key occurs once can't repeat; all others go to the shard of their key,
-where equal strings meet. A shard that turns out large sorts its suffixes in
+in it. Neighbours mostly share their key and stay together as one piece. A piece
+whose key occurs once, in one place of the piece, can't repeat; all others go to
+the shard of their key, where equal strings meet. A shard that turns out large sorts its suffixes in
 files, so that it may be much larger than memory (see ``suffix_sort``): neighbours that share a
 whole window are repeats.
 
@@ -60,8 +60,13 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
         number += 1
 
 
+def place_bits(window: int) -> int:
+    """Bits for a place among the bytes that ``keys_of`` reads at once."""
+    return (WINDOWS_AT_ONCE + window).bit_length()
+
+
 def keys_of(data: np.ndarray, window: int) -> np.ndarray:
-    """The key of the window that begins at each byte."""
+    """The key of the window that begins at each byte, and in its last ``place_bits`` where the key first is in the window."""
     size = min(KEY_BYTES, window)
     words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,)) if size >= 8 else data.astype(np.uint64)
     parts = [words[at:len(data) - size + 1 + at] for at in (range(0, size - 7, 8) if size >= 8 else range(size))]
@@ -69,17 +74,23 @@ def keys_of(data: np.ndarray, window: int) -> np.ndarray:
     for part in parts[1:]:
         keys = (keys ^ keys >> np.uint64(32) ^ part) * np.uint64(0x9E3779B97F4A7C15)
     keys ^= keys >> np.uint64(31)
+    bits = np.uint64(place_bits(window))
+    keys = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
     count, width = window - size + 1, 1
     while 2 * width <= count:
         keys, width = np.minimum(keys[:-width], keys[width:]), 2 * width
     return np.minimum(keys[:len(keys) - count + width], keys[count - width:])
 
 
-def pieces_of(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first byte and number of windows of each run of windows with one key, within documents."""
-    found = []
+def pieces_of(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first byte and number of windows of each run of windows with one key, within documents.
+
+    The last array tells whether a run has its key in more than one place, as one that repeats itself does.
+    """
+    found, bits = [], np.uint64(place_bits(window))
     for at in range(0, max(len(chunk.data) - window + 1, 0), WINDOWS_AT_ONCE):
-        keys = keys_of(chunk.data[at:at + WINDOWS_AT_ONCE + window - 1], window)
+        placed = keys_of(chunk.data[at:at + WINDOWS_AT_ONCE + window - 1], window)
+        keys = placed >> bits
         own = np.concatenate(([0], chunk.ends[(chunk.ends > at) & (chunk.ends < at + len(keys))] - at))
         new = np.concatenate(([True], keys[1:] != keys[:-1]))
         new[own] = True
@@ -92,8 +103,11 @@ def pieces_of(chunk: Chunk, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
         keys, starts = keys[starts], starts + at
         end = chunk.ends[np.searchsorted(chunk.ends, starts, "right")]
         sizes = np.minimum(sizes, end - window + 1 - starts)
-        found.append([a[sizes > 0] for a in (keys, starts, sizes)])
-    return tuple(np.concatenate(a) for a in zip(*found)) if found else (np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64))
+        keys, starts, sizes = (a[sizes > 0] for a in (keys, starts, sizes))
+        found.append((keys, starts, sizes, placed[starts - at] != placed[starts - at + sizes - 1]))
+    if not found:
+        return np.zeros(0, np.uint64), *np.zeros((2, 0), np.int64), np.zeros(0, bool)
+    return tuple(np.concatenate(a) for a in zip(*found))
 
 
 def merged(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
@@ -166,10 +180,10 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            keys, starts, sizes = pieces_of(chunk, window)
+            keys, starts, sizes, again = pieces_of(chunk, window)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a) for a in (keys.view(np.int64), np.full(len(keys), chunk.number), starts, sizes)],
-                ["key", "chunk", "start", "size"],
+                [pa.array(a) for a in (keys.view(np.int64), np.full(len(keys), chunk.number), starts, sizes, again)],
+                ["key", "chunk", "start", "size", "again"],
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,8 +233,8 @@ def repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
             gone = merged(*(begin + spans.field(i).to_numpy() for i in (0, 1)), len(data)) if len(hits) else np.zeros(len(data), bool)
             yield cut_out(ids, ends, data, gone)
 
-    anchors = written(docs.mapInArrow(name, "key bigint, chunk bigint, start bigint, size bigint"), f"{work}/keys")
-    shared = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    anchors = written(docs.mapInArrow(name, "key bigint, chunk bigint, start bigint, size bigint, again boolean"), f"{work}/keys")
+    shared = anchors.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("again").alias("again")).where("n > 1 OR again")
     wanted = anchors.join(shared, "key", "left_semi").groupBy("chunk").agg(F.collect_list(F.struct("key", "start", "size")).alias("pieces"))
     packed = docs.mapInArrow(pack, f"chunk bigint, ids array<{id_type}>, ends array<bigint>, packed binary")
     pieces = packed.join(wanted, "chunk").select("chunk", "packed", "pieces").mapInArrow(

@@ -44,6 +44,16 @@ def test_every_repeated_string_goes(make, window):
         by_hand(rows, window), key=lambda r: (r[0] is not None, r[0] or 0, r[1:]))
 
 
+@pytest.mark.parametrize("period, length", [(1, 201), (12, 240), (150, 360), (199, 399)])
+def test_a_text_that_only_repeats_itself(make, period, length):
+    rng = random.Random(period)
+    word = "".join(rng.choice("abcdefgh") for _ in range(period))
+    rows = [(1, "before " + (word * length)[:length] + " after", "", ""), (2, "another text", "", "")]
+    found = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_strings(make(rows, DOCS)).collect()}
+    assert found == {i: (removed, kept) for i, _, removed, _, kept in by_hand(rows, 200)}
+    assert found[1][0] >= length
+
+
 def test_empty_tables(make):
     assert repeated_strings(make([], DOCS)).count() == 0
     assert [r.n_removed for r in repeated_strings(make([(1, None, "", "")], DOCS)).collect()] == [0]

@@ -47,3 +47,14 @@ def test_batch_written_twice_and_folder_of_part_files(spark):
         spark.createDataFrame(part, jobs.POSTS).coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
         found = jobs.streaming_daily_sentiment(spark, f"{folder}/posts.parquet", f"{folder}/daily").collect()
         assert sum(r.Total_Count for r in found) == (3 if part[0][0] == 0 else 6)
+
+
+def test_files_that_have_arrived_are_one_batch(spark):
+    folder = new_run_folder(spark, "stream-test")
+    lines = [(i % 9, "2024-01-02" if i % 3 else "no day", "p", "c", 2, 1.5, None, "Q", None) for i in range(12)]
+    spark.createDataFrame(lines, jobs.SALES_TXN).repartition(4).write.parquet(f"{folder}/sales.parquet")
+    found = jobs.streaming_daily_sales(spark, f"{folder}/sales.parquet", f"{folder}/out").collect()
+    assert [(str(r.Date), r.Total_Sales, r.Quantity, r.Lines) for r in found] == [("2024-01-02", 18.0, 12, 6)]
+    rejected = spark.read.parquet(f"{folder}/out/quarantine")
+    assert sorted(r.txn_id for r in rejected.collect()) == [0, 3, 6]
+    assert rejected.select("batch").distinct().count() == 1

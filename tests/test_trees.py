@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -74,3 +77,26 @@ def test_constant_and_missing_inputs(spark):
     rows = rows.withColumn("features", array_to_vector("x"))
     found = BoostedTrees(Preset(rounds=1, rate=1.0, depth=2)).fit(rows).transform(rows).select("prediction").collect()
     assert [r[0] for r in found] == pytest.approx([6.5, 5.0, 6.5])  # the missing value goes with the larger ones
+
+
+def test_indicators_take_little_memory():
+    rng = np.random.default_rng(1)
+    x = np.concatenate([rng.normal(size=(20_000, 5)), np.eye(150)[rng.integers(0, 150, 20_000)]], 1)
+    batches = [pa.RecordBatch.from_arrays([pa.array(list(part)), pa.array(part[:, 0])], ["x", "y"]) for part in np.split(x, 20)]
+    tracemalloc.start()
+    grower = trees._prepared(None, iter(batches), Preset(rounds=1, depth=6))
+    grower.grow(None, range(1))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < x.nbytes
+
+
+def test_levels_with_many_nodes_are_added_up_in_parts(monkeypatch):
+    x, y = made_up_rows()
+    preset = Preset(rounds=3, depth=9, bootstrap=True, split_root=True, least_rows=2)
+    whole, gains = Grower(x, y.round(), preset, Exchange(None), 0).forest(range(3))
+    monkeypatch.setattr(trees, "SUMS_BYTES", 1)
+    monkeypatch.setattr(trees, "NODES_AT_ONCE", 7)
+    parts, others = Grower(x, y.round(), preset, Exchange(None), 0).forest(range(3))
+    assert all(np.array_equal(a, b) for a, b in zip(vars(whole).values(), vars(parts).values()))
+    assert np.array_equal(gains, others)

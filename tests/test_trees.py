@@ -100,3 +100,36 @@ def test_levels_with_many_nodes_are_added_up_in_parts(monkeypatch):
     parts, others = Grower(x, y.round(), preset, Exchange(None), 0).forest(range(3))
     assert all(np.array_equal(a, b) for a, b in zip(vars(whole).values(), vars(parts).values()))
     assert np.array_equal(gains, others)
+
+
+def test_features_of_one_date_are_added_up_together():
+    rng = np.random.default_rng(5)
+    day = rng.integers(0, 60, 20_000)
+    columns = [c.astype(np.uint8) for c in (day, day // 30, day % 7, day % 30, rng.integers(0, 64, 20_000))]
+    sizes = np.array([60, 2, 7, 30, 64])
+    value, place, rows = rng.integers(0, 9, 20_000).astype(float), day % 3, np.arange(20_000)
+    binned = trees.Binned([c.copy() for c in columns], sizes)
+    assert len(binned.codes) <= 2 * len(day)  # the date's parts share their numbers
+    found = np.zeros((2, 3, sizes.sum()))
+    binned.add_up(found, rows, place, (value, None))
+    expected = np.zeros_like(found)
+    for start, column in zip(np.cumsum(sizes) - sizes, columns):
+        np.add.at(expected[0], (place, start + column), value)
+        np.add.at(expected[1], (place, start + column), 1)
+    assert np.array_equal(found, expected)
+    assert all(np.array_equal(binned.bins(np.array([f]), np.zeros(20_000, int), rows), c) for f, c in enumerate(columns))
+
+
+def test_rows_travel_with_a_byte_for_each_value(spark, rows, monkeypatch):
+    numbers = rows.select("x", F.col("label").alias("y"))
+    packed = trees.blocks(numbers, trees.found_edges(numbers, 900), 3).agg(
+        F.sum(F.length("bins")), F.sum(F.length("y")), F.count_distinct("task")
+    ).first()
+    assert tuple(packed) == (900 * 7, 900 * 8, 3)
+
+
+def test_trees_do_not_depend_on_which_like_feature_is_added_up_first():
+    x, y = made_up_rows(5_000)
+    twice = np.concatenate([x, x[:, ::-1]], 1)
+    tree, _, _ = Grower(twice, y, Preset(rounds=4, depth=6, rate=0.5), Exchange(None), 0).grow(None, range(4))
+    assert tree.feature.max() < x.shape[1]  # of two equal splits the first one is taken

@@ -2,8 +2,12 @@
 
 import datetime as dt
 from threading import Barrier
+from types import SimpleNamespace
 
-from demandcast.ml import backtest
+from pyspark.sql import functions as F
+
+from demandcast.ml import backtest, train
+from demandcast.ml.learners import MODEL_TYPES
 from demandcast.session import new_run_folder
 
 
@@ -12,3 +16,17 @@ def test_all_past_periods_are_forecast_at_once(spark, monkeypatch):
     monkeypatch.setattr(backtest, "forecast_from", lambda *_: together.wait() and None or None)
     rows = spark.createDataFrame([(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 12, 1), 2.0)], "Date date, Total_Sales double")
     assert backtest.backtest(rows, new_run_folder(spark, "backtest-test")).count() == backtest.ORIGINS
+
+
+def test_all_model_options_are_trained_at_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(1.0, False), (2.0, True), (3.0, True)], "Total_Sales double, is_test boolean")
+    together = Barrier(len(MODEL_TYPES), timeout=60)
+
+    def fitted(*_):
+        together.wait()
+        return SimpleNamespace(transform=lambda test: test.withColumn("prediction", F.lit(2.0)))
+
+    monkeypatch.setattr(train, "split_features", lambda *_: rows)
+    monkeypatch.setattr(train, "encode", lambda _: SimpleNamespace(rows=rows, inputs=()))
+    monkeypatch.setattr(train, "fit_encoded", fitted)
+    assert [r.metrics.first().model_type for r in train.train_models(rows, MODEL_TYPES)] == MODEL_TYPES

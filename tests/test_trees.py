@@ -125,7 +125,7 @@ def test_rows_travel_with_a_byte_for_each_value(spark, rows, monkeypatch):
     packed = trees.blocks(numbers, trees.found_edges(numbers, 900), 3).agg(
         F.sum(F.length("bins")), F.sum(F.length("y")), F.count_distinct("task")
     ).first()
-    assert tuple(packed) == (900 * 7, 900 * 8, 3)
+    assert tuple(packed) == (900 * (3 + 1), 900 * 8, 3)  # the four indicators share a byte
 
 
 def test_trees_do_not_depend_on_which_like_feature_is_added_up_first():

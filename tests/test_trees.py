@@ -133,3 +133,11 @@ def test_trees_do_not_depend_on_which_like_feature_is_added_up_first():
     twice = np.concatenate([x, x[:, ::-1]], 1)
     tree, _, _ = Grower(twice, y, Preset(rounds=4, depth=6, rate=0.5), Exchange(None), 0).grow(None, range(4))
     assert tree.feature.max() < x.shape[1]  # of two equal splits the first one is taken
+
+
+def test_members_share_binned_rows_and_cores(spark, rows):
+    forest = ForestTrees(Preset(rounds=40, depth=3, bootstrap=True), spare=2)
+    binned = forest.binned(rows)
+    parts = forest.fit_binned(binned).getOrDefault("trees").split("\n")
+    assert len(parts) == min(max(1, spark.sparkContext.defaultParallelism - 2), 40)
+    assert BoostedTrees(SMALL).fit_binned(binned).getOrDefault("errors") == BoostedTrees(SMALL).fit(rows).getOrDefault("errors")

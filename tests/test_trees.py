@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from demandcast.ml import trees
+from demandcast.ml.forecast import with_intervals
 from demandcast.ml.trees import BoostedTrees, Exchange, ForestTrees, Grower, Preset
 from demandcast.session import new_run_folder
 
@@ -141,3 +142,17 @@ def test_members_share_binned_rows_and_cores(spark, rows):
     parts = forest.fit_binned(binned).getOrDefault("trees").split("\n")
     assert len(parts) == min(max(1, spark.sparkContext.defaultParallelism - 2), 40)
     assert BoostedTrees(SMALL).fit_binned(binned).getOrDefault("errors") == BoostedTrees(SMALL).fit(rows).getOrDefault("errors")
+
+
+def test_members_and_bands_are_scored_in_one_python_worker(spark, rows):
+    forest = ForestTrees(Preset(rounds=20, depth=3, bootstrap=True), predictionCol="a").fit(rows)
+    boosted = BoostedTrees(SMALL, predictionCol="b").fit(rows)
+    steps = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+    assert steps(boosted.transform(forest.transform(rows)).selectExpr("a + b AS both")) == 1
+    bands = with_intervals(PipelineModel([forest]), rows, ["id"])
+    assert steps(bands) == 1 and bands.columns == ["id", "Lower_Bound", "Upper_Bound", "Prediction_Volatility"]
+    each = np.stack(rows.select("id", forest.each_tree().alias("each")).orderBy("id").toPandas().each)
+    found = bands.orderBy("id").toPandas()
+    assert found.Lower_Bound.to_numpy() == pytest.approx(np.maximum(0, np.percentile(each, 5, axis=1)))
+    assert found.Upper_Bound.to_numpy() == pytest.approx(np.percentile(each, 95, axis=1))
+    assert found.Prediction_Volatility.to_numpy() == pytest.approx(each.std(axis=1))
